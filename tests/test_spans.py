@@ -1,11 +1,27 @@
-"""Span reports compared with reference SQL over the sf0.01 store."""
+"""Span and trace reports compared with reference SQL over the sf0.01 store."""
 
 from __future__ import annotations
 
+import pytest
+
 from oracle import compare
 from tracelake.operators.sql import reference_sql
 from tracelake.plans import jobs
 
+ORDERED = ["span_latency_by_name", "recent_root_spans", "error_spans"]
+UNORDERED = [
+    "trace_metadata",
+    "error_rate_by_span",
+    "trace_completeness",
+    "span_latency_percentiles_exact",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_report_matches_sql(spark, sf001, name):
+    compare(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name), ordered=True)
+
 
-def test_span_latency_by_name_matches_sql(spark, sf001):
-    compare(jobs.span_latency_by_name(spark, sf001), sf001, reference_sql("span_latency_by_name"), ordered=True)
+@pytest.mark.parametrize("name", UNORDERED)
+def test_report_matches_sql(spark, sf001, name):
+    compare(getattr(jobs, name)(spark, sf001), sf001, reference_sql(name))

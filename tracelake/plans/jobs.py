@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from tracelake.operators import evaluation as ev
+from tracelake.operators import rag
 from tracelake.operators import spans as sp
 from tracelake.operators import traces as tr
+from tracelake.session import scratch_path
 from tracelake.sources.tables import TraceStore
 
 
@@ -100,3 +105,110 @@ def slowest_traces_topk(spark: SparkSession, root: str) -> DataFrame:
 
 def slo_breach_daily(spark: SparkSession, root: str) -> DataFrame:
     return tr.slo_breach_daily(_store(spark, root).otel_spans, latency_ms=5000.0, max_bad_rate=0.05)
+
+
+# --- evaluation ------------------------------------------------------------------------
+
+# The experiments searched by the evaluation examples.
+SEARCH_EXPERIMENTS = ["3418820000000000", "3418820000007919"]
+
+
+def search_traces(spark: SparkSession, root: str) -> DataFrame:
+    return ev.search_traces(_store(spark, root).otel_spans, SEARCH_EXPERIMENTS, max_results=None)
+
+
+def request_to_query(spark: SparkSession, root: str) -> DataFrame:
+    return ev.request_queries(_store(spark, root).otel_spans)
+
+
+def eval_dataset(spark: SparkSession, root: str) -> DataFrame:
+    spans = _store(spark, root).otel_spans
+    return ev.eval_dataset(ev.search_traces(spans, SEARCH_EXPERIMENTS), spans, nulls="keep")
+
+
+def _all_experiments_dataset(spans: DataFrame) -> DataFrame:
+    traces = tr.traces_with_root(spans).select(
+        "trace_id", "experiment_id", "start_time", "state", "request", "response"
+    )
+    return ev.eval_dataset(traces, spans, nulls="keep")
+
+
+def trace_evaluation_run(spark: SparkSession, root: str, run_id: str = "offline-eval-1") -> DataFrame:
+    spans = _store(spark, root).otel_spans
+    out = scratch_path(spark, "evaluation")
+    return ev.run_evaluation(
+        spark,
+        _all_experiments_dataset(spans),
+        run_id,
+        f"{out}/otel_annotations",
+        f"{out}/eval_metrics",
+    )
+
+
+def eval_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return ev.eval_metrics(_store(spark, root).otel_annotations)
+
+
+def assessment_latest(spark: SparkSession, root: str) -> DataFrame:
+    return ev.assessment_latest(_store(spark, root).otel_annotations)
+
+
+def promotion_gate(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return ev.promotion_gate(st.otel_annotations, st.otel_spans, ev.DEFAULT_THRESHOLDS)
+
+
+def eval_run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return ev.eval_run_comparison(_store(spark, root).otel_annotations)
+
+
+def judge_human_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return ev.judge_human_agreement(_store(spark, root).otel_annotations)
+
+
+def trace_assessment_matrix(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return ev.trace_assessment_matrix(st.otel_spans, st.otel_annotations)
+
+
+def judge_model_scoring(spark: SparkSession, root: str, run_id: str = "judge-run-1") -> DataFrame:
+    spans = _store(spark, root).otel_spans
+    dataset = _all_experiments_dataset(spans)
+    return ev.model_judge_scores(dataset, ev.KeywordJudgeModel, run_id)
+
+
+# --- retrieval and generation ------------------------------------------------------------
+
+
+def keyword_retrieve(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return rag.keyword_retrieve(rag.distinct_questions(st.questions), st.knowledge_base, k=2)
+
+
+def _contexts(st: TraceStore) -> DataFrame:
+    hits = rag.hits_by_key(rag.keyword_retrieve(rag.distinct_questions(st.questions), st.knowledge_base, k=2))
+    return hits.select("question_id", "hits", rag.context_assemble(F.col("hits")).alias("context"))
+
+
+def context_assemble(spark: SparkSession, root: str) -> DataFrame:
+    return _contexts(_store(spark, root)).select("question_id", "context")
+
+
+def prompt_build(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    q = rag.distinct_questions(st.questions).select("question_id", "question")
+    return q.join(_contexts(st), "question_id").select(
+        "question_id", rag.prompt_build(F.col("context"), F.col("question")).alias("messages")
+    )
+
+
+def batch_generate(spark: SparkSession, root: str) -> DataFrame:
+    prompts = prompt_build(spark, root)
+    return rag.batch_generate(prompts, rag.ContextEchoModel, ["question_id"], max_tokens=200, temperature=0.2)
+
+
+def batch_agent_answer(spark: SparkSession, root: str, run_id: str = "agent-run-1") -> DataFrame:
+    st = _store(spark, root)
+    return rag.answer_questions(
+        spark, st.questions, st.knowledge_base, rag.ContextEchoModel, run_id, scratch_path(spark, "agent")
+    )
