@@ -382,3 +382,136 @@ def answer_questions(
         to_write = stored
     agent_spans(to_write).write.mode("append").partitionBy("day").parquet(f"{out_path}/otel_spans")
     return stored.select("question_id", "trace_id", "hit_ids", "answer", "error_type")
+
+
+# --- retrieval reports ---------------------------------------------------------------------
+
+
+def _retriever_spans(spans: DataFrame) -> DataFrame:
+    from tracelake.functions.columns import attr
+    from tracelake.operators.relational import latest_spans
+
+    s = latest_spans(spans, ["attributes"]).where(attr(schemas.SPAN_TYPE) == "RETRIEVER")
+    return s.select(
+        "trace_id",
+        "span_id",
+        attr(schemas.SPAN_INPUTS).alias("inputs"),
+        F.from_json(attr(schemas.SPAN_OUTPUTS), "array<struct<id:string,text:string>>").alias("hits"),
+    )
+
+
+def kb_entry_usage(spans: DataFrame, kb: DataFrame) -> DataFrame:
+    """How often each knowledge entry was served, in how many traces, and whether it
+    still exists in the knowledge base."""
+    hits = _retriever_spans(spans).select("trace_id", F.explode("hits").alias("h")).select(
+        "trace_id", F.col("h.id").alias("entry_id")
+    ).where(F.col("entry_id").isNotNull())
+    usage = hits.groupBy("entry_id").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct("trace_id").alias("traces")
+    )
+    known = kb.select("entry_id").distinct().withColumn("_in", F.lit(True))
+    return usage.join(known, "entry_id", "left").select(
+        "entry_id", "hits", "traces", F.coalesce("_in", F.lit(False)).alias("in_kb")
+    )
+
+
+def fallback_rate_by_agent(spans: DataFrame) -> DataFrame:
+    """Per agent (the trace's root name): retrievals, fallbacks and empty retrievals."""
+    from tracelake.operators.traces import traces_with_root
+
+    r = _retriever_spans(spans)
+    agents = traces_with_root(spans).select("trace_id", F.col("root_name").alias("agent"))
+    j = r.join(agents, "trace_id", "left")
+    fallback = (F.size("hits") == 1) & (F.col("hits")[0]["id"] == F.lit(schemas.FALLBACK_ID))
+    empty = F.col("hits").isNull() | (F.size("hits") == 0)
+    g = j.groupBy("agent").agg(
+        F.count(F.lit(1)).alias("retrievals"),
+        F.count_if(F.coalesce(fallback, F.lit(False))).alias("fallbacks"),
+        F.count_if(empty).alias("empty"),
+    )
+    return g.withColumn("fallback_rate", F.col("fallbacks") / F.col("retrievals"))
+
+
+def retrieval_regression_diff(spans: DataFrame, kb: DataFrame, k: int = 2) -> DataFrame:
+    """Replays each recorded retrieval against the knowledge base as it is now and
+    compares the hit ids with those the agent saw."""
+    r = _retriever_spans(spans)
+    v = F.try_parse_json(F.col("inputs"))
+    q = F.try_variant_get(v, "$.query", "variant")
+    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_str = F.coalesce(F.schema_of_variant(q) == "STRING", F.lit(False))
+    recorded = r.where(is_obj & is_str).select(
+        "trace_id",
+        "span_id",
+        F.try_variant_get(v, "$.query", "string").alias("query"),
+        F.transform("hits", lambda h: h["id"]).alias("recorded_ids"),
+        F.concat_ws("\u0001", "trace_id", "span_id").alias("_key"),
+    )
+    replay = keyword_retrieve(recorded, kb, k=k, key="_key", text="query")
+    replay_ids = replay.groupBy("_key").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "entry_id"))), lambda x: x["entry_id"]).alias(
+            "replay_ids"
+        )
+    )
+    out = recorded.join(replay_ids, "_key", "left")
+    same = F.coalesce(F.col("recorded_ids") == F.col("replay_ids"), F.lit(False))
+    return out.select("trace_id", "span_id", "query", "recorded_ids", "replay_ids", same.alias("same"))
+
+
+def question_frequency_topk(questions: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most asked questions after normalising case and white space."""
+    from tracelake.functions.text import normalise_question
+
+    q = distinct_questions(questions).select(
+        "question_id", "user_id", normalise_question("question").alias("question_norm")
+    ).where(F.col("question_norm").isNotNull() & (F.col("question_norm") != ""))
+    g = q.groupBy("question_norm").agg(
+        F.count(F.lit(1)).alias("asks"), F.count_distinct("user_id").alias("users")
+    )
+    order = [F.desc("asks"), F.asc("question_norm")]
+    top = g.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "question_norm", "asks", "users"
+    )
+
+
+def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8, min_words: int = 3) -> DataFrame:
+    """Pairs of distinct normalised questions whose word sets have Jaccard similarity of
+    at least ``threshold``.
+
+    Exact all-pairs similarity join by prefix filtering: words are ordered by global
+    frequency (rarest first) and each set is indexed under its first
+    |s| - ceil(t |s|) + 1 words; any pair reaching the threshold shares one of them, so
+    candidates are complete, and each candidate's exact similarity is then computed.
+    """
+    from tracelake.functions.text import WORD_PATTERN, normalise_question
+
+    items = (
+        distinct_questions(questions)
+        .select(normalise_question("question").alias("q"))
+        .where(F.col("q").isNotNull())
+        .distinct()
+        .select("q", F.array_distinct(F.regexp_extract_all("q", F.lit(WORD_PATTERN), 0)).alias("w"))
+        .where(F.size("w") >= min_words)
+    )
+    freq = items.select(F.explode("w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_f"))
+    exploded = items.select("q", "w", F.explode("w").alias("word")).join(freq, "word")
+    ranked = exploded.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("q").orderBy("_f", "word"))
+    )
+    n = F.size("w")
+    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
+    prefixes = ranked.where(F.col("_r") <= prefix_len).select("word", "q", "w")
+    a = prefixes.select("word", F.col("q").alias("question_a"), F.col("w").alias("wa"))
+    b = prefixes.select("word", F.col("q").alias("question_b"), F.col("w").alias("wb"))
+    cand = (
+        a.join(b, "word")
+        .where(F.col("question_a") < F.col("question_b"))
+        .where(F.least(F.size("wa"), F.size("wb")) >= F.lit(threshold) * F.greatest(F.size("wa"), F.size("wb")))
+        .select("question_a", "question_b", "wa", "wb")
+        .dropDuplicates(["question_a", "question_b"])
+    )
+    inter = F.size(F.array_intersect("wa", "wb"))
+    union = F.size("wa") + F.size("wb") - inter
+    j = cand.select("question_a", "question_b", (inter / union).alias("jaccard"))
+    return j.where(F.col("jaccard") >= threshold)

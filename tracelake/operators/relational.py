@@ -57,6 +57,16 @@ def latest_spans(spans: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other; keeps the left's keys."""
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_rk_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
+
+
 def nearest_rank_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -94,7 +104,7 @@ def nearest_rank_percentiles(
         bracket_cols += [lo.alias(f"_lo{i}"), hi.alias(f"_hi{i}"), rank.alias(f"_r{i}")]
     stats = stats.select(*keys, "_n", *bracket_cols)
 
-    joined = vals.join(stats, keys, "inner")
+    joined = join_null_safe(vals, stats, keys)
     # Exact count of values below each bracket, combined map-side.
     below = joined.groupBy(*keys).agg(
         *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_b{i}") for i in range(k)]
@@ -123,8 +133,7 @@ def nearest_rank_percentiles(
     w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     target = F.element_at(F.array(*[F.col(f"_r{i}") - F.col(f"_b{i}") for i in range(k)]), F.col("_i") + 1)
     picked = (
-        inside.join(stats.select(*keys, *[f"_r{i}" for i in range(k)]), keys)
-        .join(below, keys)
+        join_null_safe(join_null_safe(inside, stats.select(*keys, *[f"_r{i}" for i in range(k)]), keys), below, keys)
         .withColumn("_cum", F.sum("_c").over(w))
         .withColumn("_t", target)
         .where(F.col("_cum") >= F.col("_t"))
@@ -134,4 +143,4 @@ def nearest_rank_percentiles(
     pivoted = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_i") == i, F.col("_pv"))).alias(names[i]) for i in range(k)]
     )
-    return stats.select(*keys, "_n").join(pivoted, keys, "left")
+    return join_null_safe(stats.select(*keys, "_n"), pivoted, keys, "left")

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from tracelake.operators import enrich
 from tracelake.operators import evaluation as ev
+from tracelake.operators import metrics as mt
 from tracelake.operators import rag
+from tracelake.operators import reports as rp
 from tracelake.operators import spans as sp
 from tracelake.operators import traces as tr
 from tracelake.session import scratch_path
@@ -212,3 +215,150 @@ def batch_agent_answer(spark: SparkSession, root: str, run_id: str = "agent-run-
     return rag.answer_questions(
         spark, st.questions, st.knowledge_base, rag.ContextEchoModel, run_id, scratch_path(spark, "agent")
     )
+
+
+def retrieval_regression_diff(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return rag.retrieval_regression_diff(st.otel_spans, st.knowledge_base, k=2)
+
+
+def kb_entry_usage(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return rag.kb_entry_usage(st.otel_spans, st.knowledge_base)
+
+
+def fallback_rate_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    return rag.fallback_rate_by_agent(_store(spark, root).otel_spans)
+
+
+def question_frequency_topk(spark: SparkSession, root: str) -> DataFrame:
+    return rag.question_frequency_topk(_store(spark, root).questions, k=20)
+
+
+def near_duplicate_questions(spark: SparkSession, root: str) -> DataFrame:
+    return rag.near_duplicate_questions(_store(spark, root).questions, threshold=0.8)
+
+
+# --- business joins ----------------------------------------------------------------------
+
+
+def latency_by_customer_tier(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return enrich.latency_by_customer_tier(st.otel_spans, st.user_accounts)
+
+
+def cost_by_feature_flag(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return enrich.cost_by_feature_flag(st.otel_spans, st.flag_assignments, st.model_prices, flag="reranker_v2")
+
+
+def cost_by_user_day(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return enrich.cost_by_user_day(st.otel_spans, st.model_prices)
+
+
+def token_usage_by_model_day(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.token_usage_by_model_day(_store(spark, root).otel_spans)
+
+
+def agent_version_comparison(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return enrich.agent_version_comparison(st.otel_spans, st.otel_annotations)
+
+
+# --- metrics -----------------------------------------------------------------------------
+
+
+def metric_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return mt.metric_rollup(_store(spark, root).otel_metrics)
+
+
+def histogram_percentile_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return mt.histogram_percentile_estimate(_store(spark, root).otel_metrics)
+
+
+def token_metric_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return mt.token_metric_reconcile(st.otel_spans, st.otel_metrics)
+
+
+# --- operational reports -----------------------------------------------------------------
+
+
+def volume_latency_timeseries(spark: SparkSession, root: str) -> DataFrame:
+    return rp.volume_latency_timeseries(_store(spark, root).otel_spans, bucket_seconds=3600)
+
+
+def latency_anomaly_hours(spark: SparkSession, root: str) -> DataFrame:
+    return rp.latency_anomaly_hours(_store(spark, root).otel_spans)
+
+
+def concurrency_peak(spark: SparkSession, root: str) -> DataFrame:
+    return rp.concurrency_peak(_store(spark, root).otel_spans)
+
+
+def ingest_health(spark: SparkSession, root: str) -> DataFrame:
+    return rp.ingest_health(_store(spark, root).otel_spans, limit_per_minute=120)
+
+
+def late_span_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.late_span_report(_store(spark, root).otel_spans)
+
+
+def duplicate_span_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.duplicate_span_report(_store(spark, root).otel_spans)
+
+
+def attribute_key_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return rp.attribute_key_catalog(_store(spark, root).otel_spans)
+
+
+def experiment_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.experiment_summary(_store(spark, root).otel_spans)
+
+
+def error_message_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return rp.error_message_clusters(_store(spark, root).otel_spans)
+
+
+def pii_exposure_scan(spark: SparkSession, root: str) -> DataFrame:
+    return rp.pii_exposure_scan(_store(spark, root).otel_spans)
+
+
+def log_span_error_consistency(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return rp.log_span_error_consistency(st.otel_spans, st.otel_logs)
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return rp.user_sessions(_store(spark, root).otel_spans, gap_minutes=30.0)
+
+
+def session_transcripts(spark: SparkSession, root: str) -> DataFrame:
+    return rp.session_transcripts(_store(spark, root).otel_spans)
+
+
+def eval_sample_traces(spark: SparkSession, root: str) -> DataFrame:
+    return rp.eval_sample_traces(_store(spark, root).otel_spans, fraction=0.05)
+
+
+def distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    return rp.distinct_users_approx(_store(spark, root).otel_spans)
+
+
+def latency_quantiles_approx_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return rp.latency_quantiles_approx_by_day(_store(spark, root).otel_spans)
+
+
+def heavy_hitter_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    return rp.heavy_hitter_users_approx(_store(spark, root).otel_spans, share=0.01)
+
+
+def legacy_overlap_report(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return rp.legacy_overlap_report(st.legacy_spans, st.otel_spans)
+
+
+def orphan_annotations(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return rp.orphan_annotations(st.otel_annotations, st.otel_spans, st.legacy_spans)
