@@ -19,6 +19,7 @@ from tracelake.operators import reports as rp
 from tracelake.operators import spans as sp
 from tracelake.operators import traces as tr
 from tracelake.session import scratch_path
+from tracelake.sources import collector
 from tracelake.sources.tables import TraceStore
 
 
@@ -362,3 +363,21 @@ def legacy_overlap_report(spark: SparkSession, root: str) -> DataFrame:
 def orphan_annotations(spark: SparkSession, root: str) -> DataFrame:
     st = _store(spark, root)
     return rp.orphan_annotations(st.otel_annotations, st.otel_spans, st.legacy_spans)
+
+
+# --- collector ---------------------------------------------------------------------------
+
+
+def collector_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    st = _store(spark, root)
+    return collector.ingest_batches(spark, st.telemetry_batches, scratch_path(spark, "collector")).select(
+        *collector.OUTCOME_COLUMNS
+    )
+
+
+def signal_route(spark: SparkSession, root: str) -> DataFrame:
+    return collector.signal_route(collector.decode_batches(_store(spark, root).telemetry_batches))
+
+
+def batch_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    return collector.batch_reject_summary(collector.decode_batches(_store(spark, root).telemetry_batches))
