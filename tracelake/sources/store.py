@@ -195,3 +195,136 @@ def delete_traces(
         before, deleted = rewrite_partitions(spark, loc.table(table), flag)
         report.append((signal, before, deleted, before - deleted))
     return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def erase_user(spark: SparkSession, loc: TraceLocation, user_id: str) -> DataFrame:
+    """Erase one user: every trace with a span whose ``user.id`` is the user, from all
+    four tables, and the user's own HUMAN feedback on any trace."""
+    spans = spark.table(loc.table("otel_spans"))
+    ids = spans.where(F.col("attributes").getItem(schemas.USER_ID) == F.lit(user_id)).select("trace_id").distinct()
+
+    def own_feedback(df):
+        return (F.col("source") == "HUMAN") & (F.col("source_id") == F.lit(user_id))
+
+    return delete_traces(spark, loc, ids, {"otel_annotations": own_feedback})
+
+
+def purge_expired(spark: SparkSession, loc: TraceLocation, as_of, retention_days: int) -> DataFrame:
+    """Delete traces whose latest span time is before ``as_of`` minus the retention, and
+    background logs and metrics (NULL trace_id) older than that cutoff. A trace crossing
+    the cutoff is kept whole; annotations of unknown traces are kept."""
+    cutoff = F.lit(as_of) - F.expr(f"INTERVAL {int(retention_days)} DAYS")
+    spans = spark.table(loc.table("otel_spans"))
+    expired = (
+        spans.where(F.col("trace_id") != "")
+        .groupBy("trace_id")
+        .agg(F.max("time").alias("_last"))
+        .where(F.col("_last") < cutoff)
+        .select("trace_id")
+    )
+
+    def old_background(df):
+        return F.col("trace_id").isNull() & (F.col("time") < cutoff)
+
+    return delete_traces(
+        spark, loc, expired, {"otel_logs": old_background, "otel_metrics": old_background}
+    )
+
+
+def legacy_as_spans(legacy: DataFrame) -> DataFrame:
+    """Legacy flat spans in the current shape: one row per (trace_id, span_id) (greatest
+    end, then start), status as a struct, attributes parsed to a string map (an empty map
+    when invalid), span_type folded into attributes, kind internal and no events."""
+    from tracelake.functions.columns import nanos_to_timestamp, utc_day
+    from tracelake.operators.reports import normalised_status_code, resolved_legacy
+
+    r = resolved_legacy(legacy)
+    parsed = F.from_json(F.col("attributes"), "map<string,string>")
+    obj = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("attributes"))).startswith("OBJECT"), F.lit(False))
+    attrs = F.when(obj, F.coalesce(parsed, F.create_map().cast("map<string,string>"))).otherwise(
+        F.create_map().cast("map<string,string>")
+    )
+    with_type = F.when(
+        F.col("span_type").isNotNull() & ~F.array_contains(F.map_keys(F.col("_a")), schemas.SPAN_TYPE),
+        F.map_concat(F.col("_a"), F.create_map(F.lit(schemas.SPAN_TYPE), F.col("span_type"))),
+    ).otherwise(F.col("_a"))
+    t = nanos_to_timestamp("start_time_unix_nano")
+    return r.withColumn("_a", attrs).select(
+        "trace_id",
+        "span_id",
+        "parent_span_id",
+        "name",
+        F.lit("SPAN_KIND_INTERNAL").alias("kind"),
+        "start_time_unix_nano",
+        "end_time_unix_nano",
+        t.alias("time"),
+        F.struct(normalised_status_code(F.col("status_code")).alias("code"), F.col("status_message").alias("message")).alias(
+            "status"
+        ),
+        with_type.alias("attributes"),
+        F.array().cast(f"array<{schemas.SPAN_EVENT.simpleString()}>").alias("events"),
+        "experiment_id",
+        F.current_timestamp().alias("ingest_time"),
+        utc_day(t).alias("day"),
+    )
+
+
+MIGRATED_COLUMNS = [
+    "trace_id",
+    "span_id",
+    "parent_span_id",
+    "name",
+    "start_time_unix_nano",
+    "end_time_unix_nano",
+    "status",
+    "attributes",
+    "experiment_id",
+    "time",
+    "day",
+]
+
+
+def migrate_legacy(spark: SparkSession, legacy: DataFrame, loc: TraceLocation) -> DataFrame:
+    """Copy legacy spans not yet in the location's spans table; return the rows added.
+
+    Candidates are staged in a table first, so the append and the returned rows are the
+    same rows; a rerun finds every span present and adds nothing."""
+    ensure_location(spark, loc)
+    target = spark.table(loc.table("otel_spans")).select("trace_id", "span_id")
+    new = legacy_as_spans(legacy).join(target, ["trace_id", "span_id"], "left_anti")
+    staged_name = f"{loc.qualified_schema()}.`_migrating_{uuid.uuid4().hex[:12]}`"
+    new.write.format("parquet").saveAsTable(staged_name)
+    staged = spark.table(staged_name)
+    append(spark, staged, loc, "otel_spans")
+    return staged.select(*MIGRATED_COLUMNS)
+
+
+def upsert_trace_metadata(spark: SparkSession, spans: DataFrame, increment: DataFrame, path: str, buckets: int = 64) -> None:
+    """Merge an increment of spans into the trace-metadata table at ``path``.
+
+    ``spans`` is the spans table including the increment. The traces the increment
+    touches are summarised again from all their spans and replace their old rows; the
+    table is partitioned by a hash bucket of trace_id so only buckets holding touched
+    traces are rewritten. Reprocessing an increment gives the same rows.
+    """
+    from tracelake.operators.traces import TRACE_METADATA_COLUMNS, trace_summary
+
+    touched = increment.where(F.col("trace_id") != "").select("trace_id").distinct()
+    fresh = trace_summary(spans.join(touched, "trace_id", "left_semi")).select(
+        *TRACE_METADATA_COLUMNS, "last_ingest_time"
+    ).withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(buckets)))
+    if path_exists(spark, path):
+        old = spark.read.parquet(path)
+        touched_buckets = fresh.select("bucket").distinct()
+        kept = old.join(touched_buckets, "bucket", "left_semi").join(touched, "trace_id", "left_anti")
+        merged = kept.select(*fresh.columns).unionByName(fresh)
+    else:
+        merged = fresh
+    staged = f"{path}_staged_{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        spark.read.parquet(staged).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
