@@ -381,3 +381,22 @@ def signal_route(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_reject_summary(spark: SparkSession, root: str) -> DataFrame:
     return collector.batch_reject_summary(collector.decode_batches(_store(spark, root).telemetry_batches))
+
+
+# --- learned reports ---------------------------------------------------------------------
+
+
+def feedback_predictor(spark: SparkSession, root: str) -> DataFrame:
+    from tracelake.operators import learning
+
+    st = _store(spark, root)
+    return learning.feedback_predictor(
+        spark, st.otel_spans, st.otel_annotations, scratch_path(spark, "feedback-model") + "/model"
+    )
+
+
+def question_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from tracelake.operators import learning
+
+    st = _store(spark, root)
+    return learning.question_topic_clusters(spark, st.questions, st.otel_spans, k=8)
