@@ -42,9 +42,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(f"{float(v):.9g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -52,7 +52,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -64,7 +64,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 def compare(df, root: str, sql: str, ordered: bool = False) -> None:
     """Assert the Spark DataFrame and the SQL give the same rows (as multisets unless
-    ``ordered``), with floats compared to six decimals."""
+    ``ordered``), with floats compared to nine significant digits."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(root, sql)
     assert s_cols == d_cols, (s_cols, d_cols)

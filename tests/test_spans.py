@@ -10,6 +10,22 @@ from tracelake.plans import jobs
 
 ORDERED = ["span_latency_by_name", "recent_root_spans", "error_spans"]
 UNORDERED = [
+    "spans_by_type",
+    "root_spans",
+    "span_durations",
+    "assessment_latest",
+    "eval_metrics",
+    "token_usage_by_model_day",
+    "late_span_report",
+    "experiment_summary",
+    "orphan_annotations",
+    "volume_latency_timeseries",
+    "kb_entry_usage",
+    "duplicate_span_report",
+    "latency_by_customer_tier",
+    "cost_by_feature_flag",
+    "judge_human_agreement",
+    "ingest_health",
     "trace_metadata",
     "error_rate_by_span",
     "trace_completeness",
