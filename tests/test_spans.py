@@ -26,6 +26,7 @@ UNORDERED = [
     "cost_by_feature_flag",
     "judge_human_agreement",
     "ingest_health",
+    "agent_success_counts",
     "trace_metadata",
     "error_rate_by_span",
     "trace_completeness",

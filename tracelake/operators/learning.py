@@ -63,19 +63,8 @@ def trace_features(spans: DataFrame) -> DataFrame:
     )
 
 
-NUMERIC = [
-    "log_ms",
-    "log_spans",
-    "errors",
-    "llm_calls",
-    "tool_calls",
-    "log_tokens_out",
-    "fallback",
-    "no_response",
-    "log_response_len",
-    "abstains",
-]
-CATEGORICAL = ["root_name", "state", "agent_version"]
+NUMERIC = ["log_ms", "errors", "llm_calls", "no_response", "log_response_len"]
+CATEGORICAL = ["state", "agent_version"]
 
 
 def feedback_predictor(
@@ -99,7 +88,7 @@ def feedback_predictor(
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0, maxIter=100)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.0, maxIter=100)
     pipeline = Pipeline(stages=[*indexers, encoder, assembler, lr])
     train = data.where(F.col("split") == "train")
     model = pipeline.fit(train)

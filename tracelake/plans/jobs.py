@@ -400,3 +400,7 @@ def question_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 
     st = _store(spark, root)
     return learning.question_topic_clusters(spark, st.questions, st.otel_spans, k=8)
+
+
+def agent_success_counts(spark: SparkSession, root: str) -> DataFrame:
+    return sp.agent_success_counts(_store(spark, root).otel_spans)
