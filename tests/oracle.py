@@ -42,9 +42,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(v)
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -58,20 +58,40 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.5g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return repr(_coarse(row))
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
 def compare(df, root: str, sql: str, ordered: bool = False) -> None:
     """Assert the Spark DataFrame and the SQL give the same rows (as multisets unless
-    ``ordered``), with floats compared to nine significant digits."""
+    ``ordered``), with floats compared to a relative tolerance of 1e-9."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(root, sql)
     assert s_cols == d_cols, (s_cols, d_cols)
     a = [tuple(_norm(x) for x in r) for r in s_rows]
     b = [tuple(_norm(x) for x in r) for r in d_rows]
     if not ordered:
-        a, b = sorted(a, key=repr), sorted(b, key=repr)
+        a, b = sorted(a, key=_sort_key), sorted(b, key=_sort_key)
     assert len(a) == len(b), (len(a), len(b))
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not bad, bad[:5]
