@@ -7,7 +7,6 @@ setting gets a private folder of its own, since there the machine is the cluster
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,11 +61,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new, unique folder under the checkpoint root for one run of one job;
+    Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
