@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tracelake.llm.components import connected_components
 from tracelake.llm.shingles import mix, shingle_sets
-from tracelake.llm.staging import cut, staged
+from tracelake.llm.staging import cut, few_or_shuffled, staged
 
 _BAND_RATIO = 2.0
 _SIZE, _WHOLE, _PIECE = 0, 1, 2
@@ -173,8 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     links = cut(_hubs(pieces).union(pieces.where("id != hub").select("key", "id", "hub")))
 
     pairs = links.select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
-    involved = links.select("id").union(links.select("hub")).distinct()
-    sets = staged(docs.join(involved, "id", "left_semi").mapInArrow(_sets(words), "id long, found binary"), "sets")
+    involved = cut(links.select("id").union(links.select("hub")).distinct())
+    sets = staged(docs.join(few_or_shuffled(involved), "id", "left_semi").mapInArrow(_sets(words), "id long, found binary"), "sets")
 
     def verified(some: DataFrame) -> DataFrame:
         a = sets.select(F.col("id").alias("src"), F.col("found").alias("a"))
@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     component = cut(connected_components(edges))
 
     failed = _without_inner(links.select("key", F.col("id").alias("src"), F.col("hub").alias("dst")), component).select("key").distinct()
-    member = cut(pieces.join(failed, "key").select("key", "id").join(component.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("c")))
+    member = links.join(failed, "key")
+    member = cut(member.select("key", "id").union(member.select("key", "hub")).distinct().join(component.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("c")))
     other = member.select("key", F.col("id").alias("dst"), F.col("c").alias("d"))
     across = member.withColumnRenamed("id", "src").join(other, "key").where("src > dst and c != d").select("src", "dst").distinct()
     found = verified(across).where("linked").select("src", "dst")

@@ -15,6 +15,7 @@ files, so a task that is lost and run again leaves no half-written or doubled bl
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -70,7 +71,7 @@ def _tokenizer(name: str) -> tuple[ChunkCache, int]:
 
         def encode(texts: list[str]) -> list[bytes]:
             found = own.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(one.ids, "<u4").tobytes() for one in found]
+            return [struct.pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
 
         _caches[name] = ChunkCache(encode), own.get_vocab_size()
     return _caches[name]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracelake.session import checkpoint_root, scratch_path
 
@@ -22,3 +23,11 @@ def cut(df: DataFrame) -> DataFrame:
     """A reliable checkpoint of a narrow table inside an iteration."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def few_or_shuffled(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A stored table of bare ids, marked for broadcasting if it has at most ``most`` rows.
+
+    Joined with texts, a larger table leaves Spark to shuffle both sides.
+    """
+    return F.broadcast(ids) if ids.limit(most + 1).count() <= most else ids
