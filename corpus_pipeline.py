@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelake.llm import byte_bpe, decontamination, line_dedup, ngram_join, quality_classifier
 from tracelake.llm.jobs import GOOD, TRAINING_ROWS, tokenizer_file
-from tracelake.llm.staging import staged
+from tracelake.llm.staging import cut, few_or_shuffled, staged
 from tracelake.sources.tables import read_table
 
 
@@ -31,8 +31,8 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    first = ngram_join.near_duplicates(docs, words=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    others = cut(ngram_join.near_duplicates(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id"))
+    return docs.join(few_or_shuffled(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
