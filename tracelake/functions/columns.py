@@ -60,6 +60,11 @@ def epoch_micros(ts: str | Column) -> Column:
     return F.unix_micros(col(ts))
 
 
+def whole(c: str | Column, width: int) -> Column:
+    """A long divided by ``width`` without its remainder, exact at any size."""
+    return F.call_function("div", col(c), F.lit(width).cast("bigint"))
+
+
 def utc_day(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(
@@ -76,13 +81,11 @@ def utc_floor(ts: str | Column, micros: int) -> Column:
 
 def nanos_to_timestamp(nanos: str | Column) -> Column:
     """Epoch nanoseconds to a timestamp truncated to microseconds."""
-    n = col(nanos)
-    return F.timestamp_micros(F.floor(n / F.lit(1000)).cast("bigint"))
+    return F.timestamp_micros(whole(nanos, 1000))
 
 
 def nanos_to_day(nanos: str | Column) -> Column:
-    n = col(nanos)
-    return F.date_from_unix_date(F.floor(n / F.lit(86_400_000_000_000)).cast("int"))
+    return F.date_from_unix_date(whole(nanos, 1000 * MICROS_PER_DAY).cast("int"))
 
 
 def interval_seconds(seconds: float) -> Column:

@@ -57,7 +57,7 @@ HITS_TYPE = "array<struct<id:string,text:string>>"
 def parsed_hits(c: str | Column) -> Column:
     """Retrieved hits from a JSON array of {id, text}; NULL when not a JSON array."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(c, HITS_TYPE)
+    return F.when(c.rlike(r"^\s*\["), F.from_json(c, HITS_TYPE))
 
 
 def retrieval_context(spans: DataFrame) -> DataFrame:

@@ -17,9 +17,11 @@ ROLLUP_KEYS = ["name", "metric_type", "bucket_start", "attrs"]
 
 
 def distinct_points(metrics: DataFrame) -> DataFrame:
-    """Metric rows with exact duplicates removed (maps compared by their JSON form)."""
-    key = F.md5(F.to_json(F.struct(*[F.col(c) for c in metrics.columns])))
-    return metrics.withColumn("_k", key).dropDuplicates(["_k"]).drop("_k")
+    """Metric rows with exact duplicates removed (maps compared by their sorted entries)."""
+    maps = {f.name for f in metrics.schema.fields if f.dataType.typeName() == "map"}
+    entries = {f"_{name}": F.array_sort(F.map_entries(name)) for name in maps}
+    keys = [c for c in metrics.columns if c not in maps] + list(entries)
+    return metrics.withColumns(entries).dropDuplicates(keys).drop(*entries)
 
 
 def attribute_set(attributes: Column) -> Column:

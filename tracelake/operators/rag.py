@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake import schemas
+from tracelake.session import cut_lineage
 
 GRAM = 3
 DEFAULT_INSTRUCTION = (
@@ -170,15 +171,16 @@ def batch_generate(
     """Call a chat model once per row and keep the first choice's content.
 
     ``model`` is a picklable factory; each partition builds one client. A failed call
-    records the exception's type name and a truncated message, and the batch goes on.
-    With ``rate_per_s`` the budget is split evenly over ``partitions`` partitions, each
-    pausing between calls to stay within its share.
+    records the exception's type name and message, and the batch goes on.
+    With ``rate_per_s`` the budget is split evenly over ``partitions`` partitions, which
+    must then be given, each pausing between calls to stay within its share.
     """
+    if rate_per_s and partitions is None:
+        raise ValueError("a rate needs the number of partitions that share it")
     df = prompts.select(*keys, messages)
     if partitions is not None:
         df = df.repartition(partitions, *keys)
-    n_parts = partitions or max(df.rdd.getNumPartitions(), 1)
-    pause = (n_parts / rate_per_s) if rate_per_s else 0.0
+    pause = partitions / rate_per_s if rate_per_s else 0.0
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,7 +194,7 @@ def batch_generate(
                     resp = client.chat(conv, max_tokens=max_tokens, temperature=temperature)
                     out.append((resp["choices"][0]["message"]["content"], None, None, start, time.time_ns()))
                 except Exception as exc:
-                    out.append((None, type(exc).__name__, str(exc)[:500], start, time.time_ns()))
+                    out.append((None, type(exc).__name__, str(exc), start, time.time_ns()))
                 if pause:
                     time.sleep(pause)
             res = pdf[keys].copy()
@@ -343,7 +345,7 @@ def answer_questions(
         done = spark.read.parquet(answers_path).where(F.col("run_id") == run_id).select("question_id")
         q = q.join(done, "question_id", "left_anti")
     hits = hits_by_key(keyword_retrieve(q, kb, k=k))
-    prompts = q.join(hits, "question_id").select(
+    prompts = cut_lineage(q.join(hits, "question_id").select(
         "question_id",
         "question",
         "user_id",
@@ -351,7 +353,7 @@ def answer_questions(
         "hits",
         F.md5(F.concat_ws(":", F.lit(run_id), F.col("question_id").cast("string"))).alias("trace_id"),
         prompt_build(context_assemble(F.col("hits")), F.col("question"), instruction).alias("messages"),
-    )
+    ))  # retrieval runs once, although the answers are joined back to it
     generated = batch_generate(
         prompts, model, ["question_id"], rate_per_s=rate_per_s, partitions=partitions
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tracelake import schemas
 from tracelake.functions.columns import (
+    whole,
     MICROS_PER_DAY,
     MICROS_PER_HOUR,
     attr,
@@ -90,8 +91,8 @@ def concurrency_peak(spans: DataFrame) -> DataFrame:
         F.col("end_time_unix_nano") > F.col("start_time_unix_nano")
     )
     ns_day = F.lit(MICROS_PER_DAY * 1000)
-    first = F.floor(F.col("start_time_unix_nano") / ns_day)
-    last = F.floor((F.col("end_time_unix_nano") - 1) / ns_day)
+    first = whole("start_time_unix_nano", MICROS_PER_DAY * 1000)
+    last = whole(F.col("end_time_unix_nano") - 1, MICROS_PER_DAY * 1000)
     pieces = r.select("name", "start_time_unix_nano", "end_time_unix_nano", F.explode(F.sequence(first, last)).alias("_d"))
     clipped = pieces.select(
         "name",
@@ -127,7 +128,7 @@ def _percentile_aggs(df: DataFrame, keys, value: str, probs, names):
 def ingest_health(spans: DataFrame, limit_per_minute: int = 120) -> DataFrame:
     """Per minute of ingest time: rows, traces, whether the rate exceeds the limit, and
     the lag from span end (start when unfinished) to the row becoming visible."""
-    end_us = F.floor(F.coalesce("end_time_unix_nano", "start_time_unix_nano") / F.lit(1000))
+    end_us = whole(F.coalesce("end_time_unix_nano", "start_time_unix_nano"), 1000)
     rows = spans.select(
         utc_floor("ingest_time", 60_000_000).alias("minute"),
         "trace_id",

@@ -19,18 +19,6 @@ from tracelake.operators.relational import latest_spans
 
 MAX_DEPTH = 32
 
-_SUMMARY_SPAN_COLUMNS = [
-    "parent_span_id",
-    "name",
-    "start_time_unix_nano",
-    "end_time_unix_nano",
-    "time",
-    "status",
-    "attributes",
-    "experiment_id",
-]
-
-
 def distinct_trace_spans(spans: DataFrame, columns=None) -> DataFrame:
     """Distinct spans of real traces: latest row per (trace_id, span_id), trace_id not ''."""
     return latest_spans(spans.where(F.col("trace_id") != ""), columns)
@@ -42,30 +30,33 @@ def trace_summary(spans: DataFrame) -> DataFrame:
     Extra columns: root_span_id, experiment_id, user_id, session_id, agent_version,
     last_ingest_time.
     """
-    s = distinct_trace_spans(spans, _SUMMARY_SPAN_COLUMNS + ["ingest_time"])
-    root_key = F.when(is_root(), F.struct("start_time_unix_nano", "span_id"))
-    root_val = F.when(
-        is_root(),
-        F.struct(
-            F.col("span_id").alias("span_id"),
-            F.col("name").alias("name"),
-            status_code().alias("code"),
-            F.col("end_time_unix_nano").alias("end"),
-            attr(schemas.SPAN_INPUTS).alias("request"),
-            attr(schemas.SPAN_OUTPUTS).alias("response"),
-            F.col("experiment_id").alias("experiment_id"),
-            attr(schemas.USER_ID).alias("user_id"),
-            attr(schemas.SESSION_ID).alias("session_id"),
-            attr(schemas.AGENT_VERSION).alias("agent_version"),
-        ),
-    )
+    # Attributes are read before duplicates are removed, and only on roots: whole maps hold
+    # long inputs and outputs and would all be shuffled.
+    own = F.struct(
+        F.col("span_id").alias("span_id"),
+        F.col("name").alias("name"),
+        status_code().alias("code"),
+        F.col("end_time_unix_nano").alias("end"),
+        attr(schemas.SPAN_INPUTS).alias("request"),
+        attr(schemas.SPAN_OUTPUTS).alias("response"),
+        F.col("experiment_id").alias("experiment_id"),
+        attr(schemas.USER_ID).alias("user_id"),
+        attr(schemas.SESSION_ID).alias("session_id"),
+        attr(schemas.AGENT_VERSION).alias("agent_version"),
+    )
+    narrow = spans.select(
+        "trace_id", "span_id", "name", "time", "start_time_unix_nano", "end_time_unix_nano", "ingest_time",
+        is_error().alias("_error"), F.when(is_root(), own).alias("_own"),
+    )
+    s = distinct_trace_spans(narrow, ["time", "start_time_unix_nano", "end_time_unix_nano", "ingest_time", "_error", "_own"])
+    root_key = F.when(F.col("_own").isNotNull(), F.struct("start_time_unix_nano", "span_id"))
     agg = s.groupBy("trace_id").agg(
         F.min("time").alias("start_time"),
         F.min("start_time_unix_nano").alias("_start"),
         F.max("end_time_unix_nano").alias("_end"),
-        F.min_by(root_val, root_key).alias("_root"),
+        F.min_by("_own", root_key).alias("_root"),
         F.count(F.lit(1)).alias("span_count"),
-        F.count_if(is_error()).alias("error_span_count"),
+        F.count_if("_error").alias("error_span_count"),
         F.max("ingest_time").alias("last_ingest_time"),
     )
     state = (
@@ -227,12 +218,8 @@ def trace_unified(spans: DataFrame, logs: DataFrame, annotations: DataFrame) ->
     )
 
 
-def _tree_nodes(spans: DataFrame) -> DataFrame:
-    s = distinct_trace_spans(
-        spans,
-        ["parent_span_id", "name", "start_time_unix_nano", "end_time_unix_nano", "status", "attributes"],
-    )
-    return s
+def _tree_nodes(spans: DataFrame, *more: str) -> DataFrame:
+    return distinct_trace_spans(spans, ["parent_span_id", "name", "start_time_unix_nano", "end_time_unix_nano", "status", *more])
 
 
 def span_tree(spans: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -391,7 +378,7 @@ def span_self_time(spans: DataFrame) -> DataFrame:
 
 def subtree_token_rollup(spans: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Tokens and model calls summed over every 'ok' span's subtree."""
-    s = _tree_nodes(spans)
+    s = _tree_nodes(spans, "attributes")
     tree = _span_tree_full(s, max_depth).where(F.col("state") == "ok")
     tokens = s.select(
         "trace_id",

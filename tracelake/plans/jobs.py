@@ -214,7 +214,8 @@ def batch_generate(spark: SparkSession, root: str) -> DataFrame:
 def batch_agent_answer(spark: SparkSession, root: str, run_id: str = "agent-run-1") -> DataFrame:
     st = _store(spark, root)
     return rag.answer_questions(
-        spark, st.questions, st.knowledge_base, rag.ContextEchoModel, run_id, scratch_path(spark, "agent")
+        spark, st.questions, st.knowledge_base, rag.ContextEchoModel, run_id, scratch_path(spark, "agent"),
+        rate_per_s=2000.0, partitions=8,
     )
 
 

@@ -175,14 +175,15 @@ def delete_traces(
     row per table with rows_before, rows_deleted and rows_after.
     """
     extra = extra or {}
-    hits = (
-        trace_ids.select("trace_id")
-        .where(F.col("trace_id").isNotNull() & (F.col("trace_id") != ""))
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
-    report = []
-    for signal, table in SIGNAL_TABLES.items():
+    # The ids usually come from the spans table, so they are stored before any table changes,
+    # and spans go last. A run that failed part-way leaves its ids, and the next one takes them up.
+    pending = f"{loc.qualified_schema()}.{_ident(loc.prefix + '_pending_deletes')}"
+    wanted = trace_ids.select("trace_id").where(F.col("trace_id").isNotNull() & (F.col("trace_id") != ""))
+    wanted.write.format("parquet").mode("append").saveAsTable(pending)
+    hits = spark.table(pending).distinct().withColumn("_hit", F.lit(True))
+    counts = {}
+    for signal in ("logs", "metrics", "annotations", "spans"):
+        table = SIGNAL_TABLES[signal]
         cond = extra.get(table)
 
         def flag(df, cond=cond):
@@ -192,8 +193,9 @@ def delete_traces(
                 gone = gone | F.coalesce(cond(joined), F.lit(False))
             return joined.withColumn("_gone", gone).drop("_hit")
 
-        before, deleted = rewrite_partitions(spark, loc.table(table), flag)
-        report.append((signal, before, deleted, before - deleted))
+        counts[signal] = rewrite_partitions(spark, loc.table(table), flag)
+    spark.sql(f"DROP TABLE IF EXISTS {pending}")
+    report = [(signal, before, deleted, before - deleted) for signal, (before, deleted) in ((s, counts[s]) for s in SIGNAL_TABLES)]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

@@ -307,7 +307,8 @@ def online_eval_stream(
     def pending_scores(all_rows, horizon, batch_id):
         roots = first_arrivals(all_rows.where(is_root()), keys=("trace_id",))
         if path_exists(spark, scored):
-            done = spark.read.parquet(scored).where(F.col("mb") < batch_id).select("trace_id").distinct()
+            # All other passes count, the last one of an earlier run too; a repeated pass replaces its own rows.
+            done = spark.read.parquet(scored).where(F.col("mb") != batch_id).select("trace_id").distinct()
             roots = roots.join(done, "trace_id", "left_anti")
         limit = F.col("ingest_time") + F.expr(f"INTERVAL {context_window_s} SECONDS")
         ready = roots.where(limit <= F.lit(horizon)) if horizon is not None else roots
