@@ -45,7 +45,7 @@ class BytePairCodec:
         self.pair_rank = np.array([pairs[k] for k in self.pair.tolist()], np.int64)
         self.single = np.array([self.rank[bytes([b])] for b in range(256)], np.int64)
         self.split = regex.compile(pattern).findall
-        self.cache = ChunkCache(self.encode_many)
+        self.cache = ChunkCache(self.encode_many, most=400_000)
 
     def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens, or _NONE where the pair is no token."""

@@ -22,7 +22,7 @@ class ChunkCache:
     ``most`` chunks, which bounds memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 1_300_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 1_000_000):
         self.encode = encode
         self.most = most
         self.known: dict[str, bytes] = {}

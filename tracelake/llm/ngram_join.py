@@ -177,9 +177,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     sets = staged(docs.join(few_or_shuffled(involved), "id", "left_semi").mapInArrow(_sets(words), "id long, found binary"), "sets")
 
     def verified(some: DataFrame) -> DataFrame:
-        a = sets.select(F.col("id").alias("src"), F.col("found").alias("a"))
-        b = sets.select(F.col("id").alias("dst"), F.col("found").alias("b"))
-        return cut(some.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInArrow(_linked(percent), "src long, dst long, linked boolean"))
+        """Compare pairs (src, dst). Only sets that take part are moved, once each side."""
+        some = cut(some)
+        ends = cut(some.select(F.col("dst").alias("id")).distinct())
+        a = sets.join(few_or_shuffled(some.withColumnRenamed("src", "id")), "id").select(F.col("id").alias("src"), "dst", F.col("found").alias("a"))
+        b = sets.join(few_or_shuffled(ends), "id", "left_semi").select(F.col("id").alias("dst"), F.col("found").alias("b"))
+        return cut(a.join(b, "dst").select("src", "dst", "a", "b").mapInArrow(_linked(percent), "src long, dst long, linked boolean"))
 
     nearest = pairs.groupBy("src").agg(F.min("dst").alias("dst"))
     edges = equal.union(verified(nearest).where("linked").select("src", "dst"))
