@@ -45,7 +45,7 @@ class BytePairCodec:
         self.pair_rank = np.array([pairs[k] for k in self.pair.tolist()], np.int64)
         self.single = np.array([self.rank[bytes([b])] for b in range(256)], np.int64)
         self.split = regex.compile(pattern).findall
-        self.cache = ChunkCache(self.encode_many, most=400_000)
+        self.cache = ChunkCache(self.encode_many, most=300_000)
 
     def _ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens, or _NONE where the pair is no token."""
@@ -135,14 +135,17 @@ def _codec(name: str) -> BytePairCodec:
     return _codecs[name]
 
 
-def _encoded(name: str):
+def _encoded(name: str, back: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(name)
         for batch in batches:
             at = 0
             for texts in in_groups(t.as_py() for t in batch.column("text")):
-                ids = pa.array(list(codec.cache.ids(texts)), pa.large_binary()).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(texts)), ids], names=["id", "ids"])
+                ids = list(codec.cache.ids(texts))
+                columns = {"id": batch.column("id").slice(at, len(texts)), "ids": pa.array(ids, pa.binary())}
+                if back:
+                    columns["bytes"] = pa.array([codec.decode(one) for one in ids], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
                 at += len(texts)
 
     return run
@@ -160,16 +163,18 @@ def _decoded(name: str):
     return run
 
 
-def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", back: bool = False) -> DataFrame:
     """Rows (id, ids) with the ids of each whole text as little-endian unsigned 32-bit integers.
 
     ``ranks`` is the path of a .tiktoken file that Spark can read. Each match of the split
     pattern is encoded by itself, without special tokens. A null or empty text has no ids.
     Repeated ids, null ids and other columns do no harm: there is one row per input row.
+    ``back`` also decodes the ids at once, into a column ``bytes`` as ``decode`` gives it.
     """
     name = _sent(docs, ranks)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return docs.mapInArrow(_encoded(name), f"id {docs.schema['id'].dataType.simpleString()}, ids binary")
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, ids binary" + ", bytes binary" * back
+    return docs.mapInArrow(_encoded(name, back), schema)
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:

@@ -43,8 +43,7 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Per document the number and digest of its token ids, and the digest of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(read_table(spark, root, "documents"), ranks)
-    return byte_bpe.digests(byte_bpe.decode(encoded, ranks)).withColumnRenamed("id", "doc_id")
+    return byte_bpe.digests(byte_bpe.encode(read_table(spark, root, "documents"), ranks, back=True)).withColumnRenamed("id", "doc_id")
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
