@@ -44,7 +44,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Rows (doc_id, ids, n_tokens, ids_sha256, decoded_sha256): the token ids of each text as unsigned
     32-bit integers, with digests of the ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return byte_bpe.digests(byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks), "ids").withColumnRenamed("id", "doc_id")
+    return byte_bpe.digests(byte_bpe.encode(docs, ranks, back=True), "ids").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
