@@ -16,7 +16,8 @@ threshold is missed:
 
 Groups of copies never become all pairs: equal sets collapse by fingerprint, members of a
 piece link to one hub, and only where a link to the hub fails are members of different
-components compared with each other. Each task first combines what it has itself, so a
+components compared with each other, after parity bits of the whole sets have ruled out
+most pairs. Each task first combines what it has itself, so a
 piece that a third of all documents share reaches the shuffle once per task.
 """
 
@@ -33,7 +34,7 @@ from tracelake.llm.components import connected_components
 from tracelake.llm.shingles import mix, shingle_sets
 from tracelake.llm.staging import cut, few_or_shuffled, staged
 
-_BAND_RATIO = 2.0
+_LONGS = 32
 _SIZE, _WHOLE, _PIECE = 0, 1, 2
 _ROWS = "kind int, key long, id long, hub long"
 
@@ -72,6 +73,13 @@ def piece_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """A set as ``64 * _LONGS`` bits, each the parity of the members that hash to it. The bits in
+    which two sets differ are never more than their symmetric difference."""
+    counts = np.bincount((found % np.uint64(64 * _LONGS)).astype(np.int64), minlength=64 * _LONGS)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _firsts(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row the id of the first row with the same key."""
     _, first, where = np.unique(keys, return_index=True, return_inverse=True)
@@ -118,9 +126,10 @@ def _sets(words: int):
         for batch in batches:
             ids, texts = batch.column("id"), batch.column("text")
             for at in range(0, len(ids), 200):
-                found = shingle_sets((t.as_py() for t in texts.slice(at, 200)), words)
-                binary = pa.array([s.tobytes() for s in found], pa.binary())
-                yield pa.RecordBatch.from_arrays([ids.slice(at, 200), binary], names=["id", "found"])
+                found = list(shingle_sets((t.as_py() for t in texts.slice(at, 200)), words))
+                columns = [pa.array([s.tobytes() for s in found], pa.binary()), pa.array([len(s) for s in found], pa.int64())]
+                columns.append(pa.array([parity_bits(s) for s in found], pa.list_(pa.int64())))
+                yield pa.RecordBatch.from_arrays([ids.slice(at, 200), *columns], names=["id", "found", "n", "bits"])
 
     return run
 
@@ -174,7 +183,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     pairs = links.select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
     involved = cut(links.select("id").union(links.select("hub")).distinct())
-    sets = staged(docs.join(few_or_shuffled(involved), "id", "left_semi").mapInArrow(_sets(words), "id long, found binary"), "sets")
+    sets = staged(docs.join(few_or_shuffled(involved), "id", "left_semi").mapInArrow(_sets(words), "id long, found binary, n long, bits array<long>"), "sets")
 
     def verified(some: DataFrame) -> DataFrame:
         """Compare pairs (src, dst). Only sets that take part are moved, once each side."""
@@ -194,8 +203,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     failed = _without_inner(links.select("key", F.col("id").alias("src"), F.col("hub").alias("dst")), component).select("key").distinct()
     member = links.join(failed, "key")
     member = cut(member.select("key", "id").union(member.select("key", "hub")).distinct().join(component.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("c")))
-    other = member.select("key", F.col("id").alias("dst"), F.col("c").alias("d"))
-    across = member.withColumnRenamed("id", "src").join(other, "key").where("src > dst and c != d").select("src", "dst").distinct()
+    member = member.join(sets.select("id", "n", "bits"), "id")
+    other = member.select("key", F.col("id").alias("dst"), F.col("c").alias("d"), F.col("n").alias("m"), F.col("bits").alias("others"))
+    differ = " + ".join(f"bit_count(bits[{k}] ^ others[{k}])" for k in range(_LONGS))
+    close = f"src > dst and c != d and {100 + percent} * ({differ}) <= {100 - percent} * (n + m)"
+    across = member.withColumnRenamed("id", "src").join(other, "key").where(close).select("src", "dst").distinct()
     found = verified(across).where("linked").select("src", "dst")
     component = connected_components(component.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(found))
 
