@@ -14,11 +14,12 @@ threshold is missed:
    takes part in the bands that its larger partners may lie in.
 3. *Verify.* Documents that share a piece are compared by their exact sets.
 
-Groups of copies never become all pairs: equal sets collapse by fingerprint, members of a
-piece link to one hub, and only where a link to the hub fails are members of different
-components compared with each other, after parity bits of the whole sets have ruled out
-most pairs. Each task first combines what it has itself, so a
-piece that a third of all documents share reaches the shuffle once per task.
+Groups of copies never become all pairs: equal sets collapse by fingerprint and one of them
+stands for all, and members of a piece link to one hub. Only where that fails are members outside
+the piece's largest component compared with the members of other components, after parity bits of
+the whole sets have ruled out most pairs. Linked texts mostly share many pieces, so a few of the
+pieces go first and their links spare the others most comparisons. Each task first combines what it has itself, so a piece that a
+third of all documents share reaches the shuffle a few times per task.
 """
 
 from __future__ import annotations
@@ -34,7 +35,14 @@ from tracelake.llm.components import connected_components
 from tracelake.llm.shingles import mix, shingle_sets
 from tracelake.llm.staging import cut, few_or_shuffled, staged
 
-_LONGS = 32
+#: Parity bits of a set, in 64-bit integers: a short sketch that rules out most pairs, and a long one.
+_SHORT, _LONG = 4, 32
+#: Members of one piece that a task compares with all others of the piece.
+_BLOCK = 2500
+#: The pieces compared across components in each turn; the last turn takes all that are still split.
+_TURNS = ("pmod(key, 16) = 0", "true")
+#: Piece keys that a task holds before it combines and passes them on.
+_HELD = 2_000_000
 _SIZE, _WHOLE, _PIECE = 0, 1, 2
 _ROWS = "kind int, key long, id long, hub long"
 
@@ -74,10 +82,12 @@ def piece_keys(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_bits(found: np.ndarray) -> np.ndarray:
-    """A set as ``64 * _LONGS`` bits, each the parity of the members that hash to it. The bits in
-    which two sets differ are never more than their symmetric difference."""
-    counts = np.bincount((found % np.uint64(64 * _LONGS)).astype(np.int64), minlength=64 * _LONGS)
-    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+    """The short and then the long sketch of a set: each bit is the parity of the members that
+    hash to it. The bits in which the sketches of two sets differ are never more than the
+    symmetric difference of the sets."""
+    counts = np.bincount((found % np.uint64(64 * _LONG)).astype(np.int64), minlength=64 * _LONG)
+    bits = np.packbits((counts & 1).astype(np.uint8), bitorder="little").view(np.int64)
+    return np.concatenate((np.bitwise_xor.reduce(bits.reshape(-1, _SHORT), axis=0), bits))
 
 
 def _firsts(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -93,9 +103,14 @@ def _rows(kind: int, keys: np.ndarray, ids: np.ndarray, hubs: np.ndarray) -> Ite
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["kind", "key", "id", "hub"])
 
 
+def _pieces(keys: list[np.ndarray], owners: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    piece, owner = np.concatenate(keys), np.concatenate(owners)
+    yield from _rows(_PIECE, piece, owner, _firsts(piece, owner))
+
+
 def _sketches(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sizes, whole, keys, owners = [], [], [], [], []
+        ids, sizes, whole, keys, owners, held = [], [], [], [], [], 0
         seen: set[int] = set()
         for batch in batches:
             own = batch.column("id").to_numpy(zero_copy_only=False)
@@ -108,15 +123,17 @@ def _sketches(words: int, percent: int):
                     seen.add(mark)
                     keys.append(got := piece_keys(found, percent))
                     owners.append(np.full(len(got), doc, np.int64))
-        if not ids:
-            return
-        all_ids, size, mark = np.array(ids, np.int64), np.array(sizes, np.uint64), np.array(whole, np.uint64)
-        yield from _rows(_SIZE, size, all_ids, all_ids)
-        full = size > 0
-        yield from _rows(_WHOLE, mark[full], all_ids[full], _firsts(mark[full], all_ids[full]))
+                    held += len(got)
+                if held >= _HELD:
+                    yield from _pieces(keys, owners)
+                    keys, owners, held = [], [], 0
         if keys:
-            piece, owner = np.concatenate(keys), np.concatenate(owners)
-            yield from _rows(_PIECE, piece, owner, _firsts(piece, owner))
+            yield from _pieces(keys, owners)
+        if ids:
+            all_ids, size, mark = np.array(ids, np.int64), np.array(sizes, np.uint64), np.array(whole, np.uint64)
+            yield from _rows(_SIZE, size, all_ids, all_ids)
+            full = size > 0
+            yield from _rows(_WHOLE, mark[full], all_ids[full], _firsts(mark[full], all_ids[full]))
 
     return run
 
@@ -152,17 +169,46 @@ def _linked(percent: int):
 
 def _hubs(rows: DataFrame) -> DataFrame:
     """Rows (key, id, hub) that join the first rows of all tasks under each key; a key has
-    at most one such row per task."""
+    few such rows per task."""
     first = F.min("id").over(Window.partitionBy("key"))
     return rows.where("id = hub").select("key", "id", first.alias("hub")).where("id != hub")
 
 
+def _labelled(rows: DataFrame, labels: DataFrame, column: str, label: str) -> DataFrame:
+    """``rows`` with ``label``: what ``labels`` (node, component) say of ``column``, else its own value."""
+    of = few_or_shuffled(labels).select(F.col("node").alias(column), F.col("component").alias("_label"))
+    return rows.join(of, column, "left").withColumn(label, F.coalesce("_label", column)).drop("_label")
+
+
 def _without_inner(pairs: DataFrame, component: DataFrame) -> DataFrame:
-    """Pairs whose ends are not yet known to lie in one component."""
-    a = component.select(F.col("node").alias("src"), F.col("component").alias("ca"))
-    b = component.select(F.col("node").alias("dst"), F.col("component").alias("cb"))
-    apart = F.coalesce("ca", "src") != F.coalesce("cb", "dst")
-    return pairs.join(a, "src", "left").join(b, "dst", "left").where(apart).select(*pairs.columns)
+    """Pairs (src, dst) whose ends are not yet known to lie in one component."""
+    ends = _labelled(_labelled(pairs, component, "src", "_a"), component, "dst", "_b")
+    return ends.where("_a != _b").select(*pairs.columns)
+
+
+def _split_pieces(member: DataFrame) -> DataFrame:
+    """The rows (key, id, c) of pieces whose members lie in several components c."""
+    several = member.groupBy("key").agg(F.min("c").alias("a"), F.max("c").alias("b")).where("a != b")
+    return member.join(several.select("key"), "key", "left_semi")
+
+
+def _possible_pairs(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) of members of a piece in different components whose parity bits allow a
+    link. One of the two is always outside the piece's largest component."""
+    sizes = member.groupBy("key", "c").count().groupBy("key").agg(
+        F.max_by("c", "count").alias("most"), F.expr(f"sum(count) div {_BLOCK} + 1").alias("blocks")
+    )
+    member = member.join(sizes, "key").join(sets.select("id", "n", "bits"), "id")
+    outside = member.where("c != most").withColumn("block", F.expr("pmod(xxhash64(id), blocks)")).withColumnRenamed("id", "src")
+    other = member.selectExpr("key", "explode(sequence(0L, blocks - 1)) as block", "id as dst", "c as d", "n as m", "bits as others")
+
+    def may_link(start: int, stop: int) -> str:
+        differ = " + ".join(f"bit_count(bits[{k}] ^ others[{k}])" for k in range(start, stop))
+        return f"{100 + percent} * ({differ}) <= {100 - percent} * (n + m)"
+
+    apart = f"c != d and (d = most or src > dst) and 100 * least(n, m) >= {percent} * greatest(n, m)"
+    close = f"{apart} and {may_link(0, _SHORT)} and {may_link(_SHORT, _SHORT + _LONG)}"
+    return outside.join(other, ["key", "block"]).where(close).select("src", "dst").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,38 +224,38 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     rows = staged(docs.mapInArrow(_sketches(words, percent), _ROWS), "sketches")
     whole, pieces = rows.where(F.col("kind") == _WHOLE), rows.where(F.col("kind") == _PIECE)
-    equal = _hubs(whole).union(whole.where("id != hub").select("key", "id", "hub")).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
-    links = cut(_hubs(pieces).union(pieces.where("id != hub").select("key", "id", "hub")))
-
-    pairs = links.select(F.col("id").alias("src"), F.col("hub").alias("dst")).distinct()
-    involved = cut(links.select("id").union(links.select("hub")).distinct())
+    copies = cut(_hubs(whole).select(F.col("id").alias("node"), F.col("hub").alias("component")))
+    equal = copies.toDF("src", "dst").union(whole.where("id != hub").select("id", "hub"))
+    links = _hubs(pieces).union(pieces.where("id != hub").select("key", "id", "hub"))
+    links = _labelled(_labelled(links, copies, "id", "src"), copies, "hub", "dst")
+    links = cut(links.where("src != dst").select("key", "src", "dst"))
+
+    pairs = cut(links.select("src", "dst").distinct())
+    involved = cut(pairs.select(F.col("src").alias("id")).union(pairs.select("dst")).distinct())
     sets = staged(docs.join(few_or_shuffled(involved), "id", "left_semi").mapInArrow(_sets(words), "id long, found binary, n long, bits array<long>"), "sets")
 
-    def verified(some: DataFrame) -> DataFrame:
-        """Compare pairs (src, dst). Only sets that take part are moved, once each side."""
+    def linked(some: DataFrame) -> DataFrame:
+        """The pairs (src, dst) that link. Only sets that take part are moved, once each side."""
         some = cut(some)
         ends = cut(some.select(F.col("dst").alias("id")).distinct())
         a = sets.join(few_or_shuffled(some.withColumnRenamed("src", "id")), "id").select(F.col("id").alias("src"), "dst", F.col("found").alias("a"))
         b = sets.join(few_or_shuffled(ends), "id", "left_semi").select(F.col("id").alias("dst"), F.col("found").alias("b"))
-        return cut(a.join(b, "dst").select("src", "dst", "a", "b").mapInArrow(_linked(percent), "src long, dst long, linked boolean"))
+        compared = a.join(b, "dst").select("src", "dst", "a", "b").mapInArrow(_linked(percent), "src long, dst long, linked boolean")
+        return cut(compared.where("linked").select("src", "dst"))
+
+    def joined(found: DataFrame) -> DataFrame:
+        """The components after adding the links ``found`` to those known."""
+        return cut(connected_components(component.toDF("src", "dst").union(found)))
 
-    nearest = pairs.groupBy("src").agg(F.min("dst").alias("dst"))
-    edges = equal.union(verified(nearest).where("linked").select("src", "dst"))
-    component = connected_components(edges)
-    rest = verified(_without_inner(pairs, component))
-    edges = component.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(rest.where("linked").select("src", "dst"))
-    component = cut(connected_components(edges))
+    component = cut(connected_components(equal.union(linked(pairs.groupBy("src").agg(F.min("dst").alias("dst"))))))
+    component = joined(linked(_without_inner(pairs, component)))
 
-    failed = _without_inner(links.select("key", F.col("id").alias("src"), F.col("hub").alias("dst")), component).select("key").distinct()
+    failed = _without_inner(links, component).select("key").distinct()
     member = links.join(failed, "key")
-    member = cut(member.select("key", "id").union(member.select("key", "hub")).distinct().join(component.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("c")))
-    member = member.join(sets.select("id", "n", "bits"), "id")
-    other = member.select("key", F.col("id").alias("dst"), F.col("c").alias("d"), F.col("n").alias("m"), F.col("bits").alias("others"))
-    differ = " + ".join(f"bit_count(bits[{k}] ^ others[{k}])" for k in range(_LONGS))
-    close = f"src > dst and c != d and {100 + percent} * ({differ}) <= {100 - percent} * (n + m)"
-    across = member.withColumnRenamed("id", "src").join(other, "key").where(close).select("src", "dst").distinct()
-    found = verified(across).where("linked").select("src", "dst")
-    component = connected_components(component.select(F.col("node").alias("src"), F.col("component").alias("dst")).union(found))
+    member = cut(member.select("key", F.col("src").alias("id")).union(member.select("key", "dst")).distinct())
+    for some in _TURNS:
+        member = cut(_split_pieces(_labelled(member.select("key", "id"), component, "id", "c")))
+        component = joined(linked(_possible_pairs(member.where(some), sets, percent)))
 
     sizes = rows.where(F.col("kind") == _SIZE).groupBy("id").agg(F.min("key").alias("n_shingles"))
     return sizes.join(component.withColumnRenamed("node", "id"), "id", "left").select(

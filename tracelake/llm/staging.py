@@ -26,7 +26,7 @@ def cut(df: DataFrame) -> DataFrame:
 
 
 def few_or_shuffled(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """A stored table of bare ids, marked for broadcasting if it has at most ``most`` rows.
+    """A stored table of ids, at most two to a row, marked for broadcasting if it has at most ``most`` rows.
 
     Joined with texts, a larger table leaves Spark to shuffle both sides.
     """
