@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.components import connected_components
+from tracelake.llm.components import merged_in_tasks, smallest_reachable
 from tracelake.llm.shingles import mix, shingle_sets
 from tracelake.llm.staging import cut, few_or_shuffled, staged
 
@@ -237,17 +237,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     def linked(some: DataFrame) -> DataFrame:
         """The pairs (src, dst) that link. Only sets that take part are moved, once each side."""
         some = cut(some)
-        ends = cut(some.select(F.col("dst").alias("id")).distinct())
+        ends = some.select(F.col("dst").alias("id"))
         a = sets.join(few_or_shuffled(some.withColumnRenamed("src", "id")), "id").select(F.col("id").alias("src"), "dst", F.col("found").alias("a"))
         b = sets.join(few_or_shuffled(ends), "id", "left_semi").select(F.col("id").alias("dst"), F.col("found").alias("b"))
         compared = a.join(b, "dst").select("src", "dst", "a", "b").mapInArrow(_linked(percent), "src long, dst long, linked boolean")
-        return cut(compared.where("linked").select("src", "dst"))
+        return compared.where("linked").select("src", "dst")
 
     def joined(found: DataFrame) -> DataFrame:
         """The components after adding the links ``found`` to those known."""
-        return cut(connected_components(component.toDF("src", "dst").union(found)))
+        return smallest_reachable(component.toDF("src", "dst").union(found), merged=merged_in_tasks)
 
-    component = cut(connected_components(equal.union(linked(pairs.groupBy("src").agg(F.min("dst").alias("dst"))))))
+    component = equal.toDF("node", "component")
+    component = joined(linked(pairs.groupBy("src").agg(F.min("dst").alias("dst"))))
     component = joined(linked(_without_inner(pairs, component)))
 
     failed = _without_inner(links, component).select("key").distinct()

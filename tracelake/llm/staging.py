@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.session import checkpoint_root, scratch_path
+from tracelake.session import scratch_path
 
 
 def staged(df: DataFrame, label: str) -> DataFrame:
@@ -20,9 +20,9 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of a narrow table inside an iteration."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``staged`` for a narrow table inside an iteration. Unlike a checkpoint, which runs the last
+    step twice, it runs each step once, and tasks that have no rows leave no file to read."""
+    return staged(df, "step")
 
 
 def few_or_shuffled(ids: DataFrame, most: int = 1_000_000) -> DataFrame:
