@@ -67,3 +67,18 @@ def test_batch_generate_records_failures(spark):
     assert out[0]["answer"] is None and out[0]["error_type"] == "ValueError"
     assert out[1]["answer"] == "I do not know."
     assert out[2]["answer"] == "- abc"
+
+
+def test_a_single_json_object_is_no_list_of_hits(spark):
+    from spanrows import span, spans_df
+
+    from tracelake import schemas
+    from tracelake.operators.rag import kb_entry_usage
+
+    def retrieved(sid, outputs):
+        return span("t", sid, None, "retrieve", 0, 1, attrs={schemas.SPAN_TYPE: "RETRIEVER", schemas.SPAN_OUTPUTS: outputs})
+
+    rows = [retrieved("a", '{"id": "x", "text": "one"}'), retrieved("b", '[{"id": "y", "text": "two"}]')]
+    kb = spark.createDataFrame([("y", "two")], "entry_id string, content string")
+    found = kb_entry_usage(spans_df(spark, rows), kb).where("hits > 0").select("entry_id", "hits").collect()
+    assert [tuple(r) for r in found] == [("y", 1)]

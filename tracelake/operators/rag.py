@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelake import schemas
+from tracelake.operators.evaluation import parsed_hits
 from tracelake.session import cut_lineage
 
 GRAM = 3
@@ -398,7 +399,7 @@ def _retriever_spans(spans: DataFrame) -> DataFrame:
         "trace_id",
         "span_id",
         attr(schemas.SPAN_INPUTS).alias("inputs"),
-        F.from_json(attr(schemas.SPAN_OUTPUTS), "array<struct<id:string,text:string>>").alias("hits"),
+        parsed_hits(attr(schemas.SPAN_OUTPUTS)).alias("hits"),
     )
 
 
