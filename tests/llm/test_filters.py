@@ -26,6 +26,13 @@ def test_boilerplate_goes_and_shared_copies_stay(documents, sentence):
         assert found[k].n_dropped_lines == (1 if k < 11 else 0)
 
 
+def test_many_copies_of_one_document_do_not_protect_a_footer(documents, sentence):
+    footer, copied = sentence(8), "\n".join(sentence(12) for _ in range(5))
+    texts = [f"{sentence(20)}\n{sentence(20)}\n{footer}" for _ in range(4)] + [f"{copied}\n{footer}"] * 30
+    found = {r.doc_id: r.text for r in line_dedup.without_recurring_lines(documents(texts)).collect()}
+    assert found == {k: text.removesuffix(f"\n{footer}") for k, text in enumerate(texts)}
+
+
 def test_templates_see_one_changed_field():
     a = line_dedup.templates(b"the shop in town is open from nine to five on all days but sunday", 5)
     b = line_dedup.templates(b"the shop in town is open from ten to five on all days but sunday", 5)

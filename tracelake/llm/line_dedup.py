@@ -6,9 +6,8 @@ wildcard on the way. In the leaf, a longer line also stands for three templates
 one third of the remaining words is a wildcard, so lines that differ in one field
 share a template although no pair of lines is ever compared.
 
-A template is boilerplate when it occurs in several documents that otherwise differ. A
-document is told apart by the smallest template hash among its lines: copies of a
-document mostly agree in it, unrelated documents do not. Lines shared only by copies of one
+A template is boilerplate when it occurs in several documents that otherwise differ.
+Near duplicates, however many, count as one document. Lines shared only by copies of one
 document therefore stay; whole copies are the business of the near-duplicate join.
 """
 
@@ -18,17 +17,17 @@ import re
 from collections.abc import Iterator
 from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.staging import staged
+from tracelake.llm.ngram_join import near_duplicates
+from tracelake.llm.staging import cut, few_or_shuffled, staged
 
 _VARIABLE = re.compile(rb"\S*(?:[0-9@]|://)\S*")
 _LEADING = 3
 _FIELDS = 3
-_ROWS = "id {id}, line int, key long, first boolean, mark long"
+_ROWS = "id {id}, line int, key long"
 
 
 def _hash(*parts: bytes) -> int:
@@ -56,23 +55,16 @@ def _parsed(min_words: int):
             kind = batch.column("id").type
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                owner, line, key, first, mark = [], [], [], [], []
+                owner, line, key = [], [], []
                 for k, text in enumerate(part.column("text")):
-                    seen: set[int] = set()
-                    least = []
                     for n, raw in enumerate((text.as_py() or "").encode("utf-8", "replace").split(b"\n")):
-                        found = templates(raw, min_words)
-                        least += found[:1]
-                        for one in found:
+                        for one in templates(raw, min_words):
                             owner.append(k)
                             line.append(n)
                             key.append(one)
-                            first.append(one not in seen)
-                            seen.add(one)
-                    mark += [min(least, default=0)] * (len(owner) - len(mark))
                 ids = part.column("id").take(pa.array(owner, pa.int64()))
-                columns = [ids.cast(kind), pa.array(line, pa.int32()), pa.array(key, pa.int64()), pa.array(first, pa.bool_()), pa.array(np.array(mark, np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "key", "first", "mark"])
+                columns = [ids.cast(kind), pa.array(line, pa.int32()), pa.array(key, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "key"])
 
     return run
 
@@ -81,16 +73,18 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, id_c
     """Rows (id, drop): for each document with boilerplate the numbers of those lines, from 0.
 
     A line counts from ``min_words`` words on. A template is boilerplate when at least
-    ``min_docs`` documents of different marks hold it, and those marks are at
-    least half as many as its documents.
+    ``min_docs`` documents hold it that are not near duplicates of each other.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     lines = staged(docs.mapInArrow(_parsed(min_words), _ROWS.format(id=docs.schema["id"].dataType.simpleString())), "lines")
-    several = lines.groupBy("key").agg(F.sum(F.col("first").cast("int")).alias("n"), F.min("mark").alias("a"), F.max("mark").alias("b"))
-    several = several.where((F.col("n") >= min_docs) & (F.col("a") < F.col("b"))).select("key")
-    shared = staged(lines.join(several, "key"), "shared-lines")
-    marks = shared.groupBy("key", "mark").agg(F.sum(F.col("first").cast("int")).alias("n"))
-    boilerplate = marks.groupBy("key").agg(F.count("mark").alias("marks"), F.sum("n").alias("n")).where((F.col("marks") >= min_docs) & (2 * F.col("marks") >= F.col("n")))
+    several = lines.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
+    shared = staged(lines.join(several, "key").withColumn("doc", F.xxhash64("id")), "shared-lines")
+
+    holders = few_or_shuffled(cut(shared.select("doc").distinct()))
+    texts = docs.select(F.xxhash64("id").alias("doc"), "text").join(holders, "doc", "left_semi")
+    copies = cut(near_duplicates(texts, id_col="doc").where("doc != component_id").select("doc", "component_id"))
+    apart = shared.join(few_or_shuffled(copies), "doc", "left").select("key", F.coalesce("component_id", "doc").alias("component"))
+    boilerplate = apart.groupBy("key").agg(F.count_distinct("component").alias("n")).where(F.col("n") >= min_docs).select("key")
     return shared.join(boilerplate, "key").groupBy("id").agg(F.collect_set("line").alias("drop"))
 
 
