@@ -33,6 +33,14 @@ def test_many_copies_of_one_document_do_not_protect_a_footer(documents, sentence
     assert found == {k: text.removesuffix(f"\n{footer}") for k, text in enumerate(texts)}
 
 
+def test_lines_shared_by_few_short_documents_all_go(documents, sentence):
+    """Whichever of its lines has the smallest hash, a document is told apart from others."""
+    footers = [sentence(8) for _ in range(12)]
+    texts = [f"{sentence(12)}\n{footer}" for footer in footers for _ in range(3)]
+    found = {r.doc_id: r.text for r in line_dedup.without_recurring_lines(documents(texts)).collect()}
+    assert found == {k: text.split("\n")[0] for k, text in enumerate(texts)}
+
+
 def test_templates_see_one_changed_field():
     a = line_dedup.templates(b"the shop in town is open from nine to five on all days but sunday", 5)
     b = line_dedup.templates(b"the shop in town is open from ten to five on all days but sunday", 5)
