@@ -41,6 +41,15 @@ def test_lines_shared_by_few_short_documents_all_go(documents, sentence):
     assert found == {k: text.split("\n")[0] for k, text in enumerate(texts)}
 
 
+def test_a_passage_inside_the_lines_of_two_documents_goes(documents, sentence):
+    passage = f"{sentence(30)}. {sentence(25)}!"
+    own = [f"{sentence(20)}." for _ in range(6)]
+    texts = [f"{own[0]} {passage} {own[1]}\n\n{own[2]}", f"{own[3]}  {own[4]} {passage}\n{own[5]}"]
+    found = line_dedup.without_recurring_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [f"{own[0]} {own[1]}\n\n{own[2]}", f"{own[3]}  {own[4]}\n{own[5]}"]
+    assert [r.n_dropped_lines for r in found] == [1, 1]
+
+
 def test_templates_see_one_changed_field():
     a = line_dedup.templates(b"the shop in town is open from nine to five on all days but sunday", 5)
     b = line_dedup.templates(b"the shop in town is open from ten to five on all days but sunday", 5)

@@ -1,10 +1,11 @@
-"""Removal of boilerplate lines that recur across documents, found as log-like templates.
+"""Removal of boilerplate that recurs across documents, found as log-like templates.
 
-Each line is parsed down a tree of fixed depth: its number of words, then its leading
+Each line, and each sentence inside a line, is parsed down a tree of fixed depth: its number of words, then its leading
 words, then the rest. Words that look variable (they hold a digit, an @ or ://) become a
 wildcard on the way. In the leaf, a longer line also stands for three templates in which
 one third of the remaining words is a wildcard, so lines that differ in one field
-share a template although no pair of lines is ever compared.
+share a template although no pair of lines is ever compared. By its sentences a passage is
+recognised wherever in a line it begins.
 
 A template is boilerplate when it occurs in several documents that otherwise differ.
 Near duplicates, however many, count as one document. Lines shared only by copies of one
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelake.llm.ngram_join import near_duplicates
@@ -27,7 +28,12 @@ from tracelake.llm.staging import cut, few_or_shuffled, staged
 _VARIABLE = re.compile(rb"\S*(?:[0-9@]|://)\S*")
 _LEADING = 3
 _FIELDS = 3
-_ROWS = "id {id}, line int, key long"
+_ROWS = "id {id}, place long, key long"
+#: A sentence ends before the blank that follows its full stop, so sentences put together give the line.
+_SENTENCE_END = r"(?<=[.!?])(?= )"
+_SENTENCES = re.compile(_SENTENCE_END.encode())
+#: The place of sentence k, from 1, of line n is n * _LINE + k; that of the whole line is n * _LINE.
+_LINE = 1 << 32
 
 
 def _hash(*parts: bytes) -> int:
@@ -49,30 +55,39 @@ def templates(line: bytes, min_words: int) -> list[int]:
     return found
 
 
+def _units(text: bytes) -> Iterator[tuple[int, bytes]]:
+    """The places and texts of all lines and, where a line has several, of its sentences."""
+    for n, line in enumerate(text.split(b"\n")):
+        yield n * _LINE, line
+        sentences = _SENTENCES.split(line)
+        if len(sentences) > 1:
+            yield from enumerate(sentences, n * _LINE + 1)
+
+
 def _parsed(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kind = batch.column("id").type
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                owner, line, key = [], [], []
+                owner, place, key = [], [], []
                 for k, text in enumerate(part.column("text")):
-                    for n, raw in enumerate((text.as_py() or "").encode("utf-8", "replace").split(b"\n")):
+                    for at_place, raw in _units((text.as_py() or "").encode("utf-8", "replace")):
                         for one in templates(raw, min_words):
                             owner.append(k)
-                            line.append(n)
+                            place.append(at_place)
                             key.append(one)
                 ids = part.column("id").take(pa.array(owner, pa.int64()))
-                columns = [ids.cast(kind), pa.array(line, pa.int32()), pa.array(key, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "line", "key"])
+                columns = [ids.cast(kind), pa.array(place, pa.int64()), pa.array(key, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "key"])
 
     return run
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, drop): for each document with boilerplate the numbers of those lines, from 0.
+def recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows (id, drop): for each document with boilerplate the places of those lines and sentences.
 
-    A line counts from ``min_words`` words on. A template is boilerplate when at least
+    A line or sentence counts from ``min_words`` words on. A template is boilerplate when at least
     ``min_docs`` documents hold it that are not near duplicates of each other.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -85,19 +100,28 @@ def recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, id_c
     copies = cut(near_duplicates(texts, id_col="doc").where("doc != component_id").select("doc", "component_id"))
     apart = shared.join(few_or_shuffled(copies), "doc", "left").select("key", F.coalesce("component_id", "doc").alias("component"))
     boilerplate = apart.groupBy("key").agg(F.count_distinct("component").alias("n")).where(F.col("n") >= min_docs).select("key")
-    return shared.join(boilerplate, "key").groupBy("id").agg(F.collect_set("line").alias("drop"))
+    return shared.join(boilerplate, "key").groupBy("id").agg(F.collect_set("place").alias("drop"))
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = 3, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with boilerplate lines cut out of the text, and n_dropped_lines as last column.
+def without_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with boilerplate cut out of the text, and n_dropped_lines as last column: how many
+    lines lost all or some of their sentences.
 
     All rows and all other columns stay, also when no line is left (the text is then
     empty). A null text stays null and a row with a null id stays as it is. Rows that repeat an id
     are treated as one document whose rows all lose the lines found in any of them. The line
-    feed that ended a dropped line goes with it.
+    feed that ended a dropped line goes with it, and so do the blanks before a dropped sentence.
     """
     found = recurring_lines(docs, min_docs, min_words, id_col, text_col).select(F.col("id").alias("_id"), F.col("drop").alias("_drop"))
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda x, n: ~F.array_contains(F.col("_drop"), n))
-    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
+
+    def left(line: Column, n: Column) -> Column:
+        """The sentences that stay of line n; none when the whole line goes."""
+        start = n.cast("long") * _LINE
+        sentences = F.filter(F.split(line, _SENTENCE_END), lambda x, k: ~F.array_contains(F.col("_drop"), start + k + 1))
+        return F.when(~F.array_contains(F.col("_drop"), start), sentences).otherwise(F.array().cast("array<string>"))
+
+    lines = F.filter(F.transform(F.split(F.col(text_col), "\n"), left), lambda x: F.size(x) > 0)
+    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(lines, lambda x: F.array_join(x, "")), "\n"))
     columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return docs.join(found, F.col(id_col) == F.col("_id"), "left").select(*columns, F.coalesce(F.size("_drop"), F.lit(0)).alias("n_dropped_lines"))
+    touched = F.size(F.array_distinct(F.transform("_drop", lambda x: F.shiftright(x, 32))))
+    return docs.join(found, F.col(id_col) == F.col("_id"), "left").select(*columns, F.when(F.col("_drop").isNull(), 0).otherwise(touched).alias("n_dropped_lines"))
