@@ -153,6 +153,14 @@ def test_licences(documents, sentence):
     assert found == {(0, 1): "MIT", (1, 0): "GPL", (2, 0): "unknown"}
 
 
+def test_wrapped_licences(documents, sentence):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above"
+    texts = [f"{sentence(9)}\n\n{gpl}", isc, "Released under the MIT License.\nReleased under the BSD License.", *[sentence(40) for _ in range(40)]]
+    found = sorted((r.doc_id, r.paragraph, r.family) for r in licences.notices(documents(texts)).collect())
+    assert found == [(0, 2, "GPL"), (1, 0, "ISC"), (2, 0, "MIT"), (2, 1, "BSD")]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")

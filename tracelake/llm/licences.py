@@ -1,6 +1,6 @@
 """Licence notices in texts, by a trained paragraph classifier.
 
-A paragraph is a line of a text. Its word pairs and words, as far as they occur in any
+A paragraph is a line of a text, or up to four neighbouring lines over which a notice is wrapped. Its word pairs and words, as far as they occur in any
 known notice, are sparse features of a multinomial logistic regression with one class for each
 licence family and one for everything else. The regression learns from cut and extended
 variants of the notices below, and for the class of everything else from paragraphs of the
@@ -47,6 +47,8 @@ NOTICES = [
 #: Every notice has one of these, so a paragraph without them can't be confirmed and isn't classified.
 TELLING = r"(?i)licen[cs]|redistribut|permission|copyright|public domain"
 UNKNOWN = "unknown"
+#: Lines over which a notice may be wrapped.
+_WRAPPED = 4
 
 
 def words_of(text: Column) -> Column:
@@ -98,7 +100,7 @@ class NoticeClassifier:
 def notices(docs: DataFrame, sample: int = 2000, least: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id_col, paragraph, family, probability, similarity) of the licence notices in all texts.
 
-    ``paragraph`` is the number of the line, from 0. ``similarity`` is the share of a known notice's
+    ``paragraph`` is the number of the first line, from 0. Of overlapping notices the one of fewest lines counts. ``similarity`` is the share of a known notice's
     words and word pairs that the paragraph holds, for the best notice of its family; below ``least``, or with a
     probability that isn't believed, the family is ``unknown``: the paragraph speaks of licences, copyright
     or permissions in words of its own. ``sample`` bounds the ordinary
@@ -111,15 +113,21 @@ def notices(docs: DataFrame, sample: int = 2000, least: float = 0.7, id_col: str
     ordinary = texts.join(F.broadcast(chosen), "id", "left_semi").select(F.split("text", "\n", 2)[0].alias("line")).where(f"not line rlike '{TELLING}'")
     model = NoticeClassifier(spark, staged(ordinary.select(words_of(F.col("line")).alias("words")), "ordinary"))
 
-    lines = texts.where(F.col("text").rlike(TELLING)).select("id", F.posexplode_outer(F.split("text", "\n")).alias("paragraph", "line"))
-    told = staged(lines.where(F.col("line").rlike(TELLING)).select("id", "paragraph", words_of(F.col("line")).alias("words")), "paragraphs")
+    lines = texts.where(F.col("text").rlike(TELLING)).select(F.monotonically_increasing_id().alias("row"), "id", F.split("text", "\n").alias("lines"))
+    starts = lines.select("*", F.posexplode("lines").alias("paragraph", "line")).select("row", "id", "lines", "paragraph", F.explode(F.sequence(F.lit(1), F.lit(_WRAPPED))).alias("n"))
+    parts = starts.where("paragraph + n <= size(lines)").select("row", "id", "paragraph", "n", F.expr("slice(lines, paragraph + 1, n)").alias("part"))
+    parts = parts.where("n = 1 or not exists(part, x -> trim(x) = '')").withColumn("line", F.array_join("part", " "))
+    told = staged(parts.where(F.col("line").rlike(TELLING)).select("row", "id", "paragraph", "n", words_of(F.col("line")).alias("words")), "paragraphs")
     scored = model.scored(told).withColumn("terms", F.expr(_terms("words")))
     shares = [F.when(F.col("family") == family, F.size(F.array_intersect("terms", F.array(*map(F.lit, terms)))) / len(terms)) for family, terms in _notice_terms(spark)]
     similar = F.coalesce(F.greatest(*shares), F.lit(0.0))
     sure = (F.col("probability") >= model.believed) & (F.col("similarity") >= least)
-    return scored.withColumn("similarity", similar).select(
-        F.col("id").alias(id_col), "paragraph", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "similarity"
-    )
+    judged = scored.withColumn("similarity", similar).withColumn("sure", sure).where("sure or n = 1")
+    found = F.struct((~F.col("sure")).alias("unsure"), "n", "paragraph", F.when(F.col("sure"), F.col("family")).otherwise(UNKNOWN).alias("family"), "probability", "similarity")
+    overlaps = "exists(kept, y -> x.paragraph < y.paragraph + y.n and y.paragraph < x.paragraph + x.n)"
+    apart = F.expr(f"aggregate(found, slice(found, 1, 0), (kept, x) -> if({overlaps}, kept, concat(kept, array(x))))")
+    each = judged.groupBy("row", "id").agg(F.array_sort(F.collect_list(found)).alias("found")).select("id", F.explode(apart).alias("one"))
+    return each.select(F.col("id").alias(id_col), "one.paragraph", "one.family", "one.probability", "one.similarity")
 
 
 def _notice_terms(spark: SparkSession) -> list[tuple[str, list[str]]]:
