@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelake.llm import byte_bpe, decontamination, licences, line_dedup, ngram_join, packed_tokens, quality_classifier, quality_rules, sharding
+from tracelake.llm import byte_bpe, decontamination, licences, line_dedup, ngram_join, packed_tokens, phrase_mining, quality_classifier, quality_rules, sharding, toxicity
 from tracelake.llm.staging import scratch_path, staged
 from tracelake.sources.tables import read_table
 
 #: The score from which a text counts as good.
 GOOD = 0.3
+#: The score from which a text counts as toxic.
+TOXIC = 0.3
 #: Labels to learn from; the others are kept for measuring.
 TRAINING_ROWS = "crc32(cast(doc_id as string)) % 5 != 0"
 
@@ -82,3 +84,17 @@ def balanced_shards(spark: SparkSession, root: str, shards: int = 16) -> DataFra
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licence notices in all documents, with their family."""
     return licences.notices(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score per document, learnt from the labels of three quarters of the documents."""
+    learnt = "crc32(cast(doc_id as string)) % 4 != 2"
+    docs = read_table(spark, root, "documents")
+    score = toxicity.score_of_text(toxicity.fit(docs, read_table(spark, root, "labels").where(learnt)))
+    scored = docs.select("doc_id", score("text").alias("score"))
+    return scored.selectExpr("doc_id", f"not ({learnt}) as held_out", "score", f"cast(score >= {TOXIC} as int) as predicted")
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_mining.collocations(read_table(spark, root, "documents"))
