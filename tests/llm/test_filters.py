@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -13,6 +14,7 @@ from tracelake.llm.url_filter import judged_pages
 
 
 def test_boilerplate_goes_and_shared_copies_stay(documents, sentence):
+    """The first document with a footer or passage keeps it, the others lose it."""
     footer, passage = "posted on {} by the site team", sentence(60)
     texts = [f"{sentence(20)}\n{footer.format(k)}\n{sentence(20)}" for k in range(6)]
     texts += [f"{sentence(15)}\n{passage}" for _ in range(5)]
@@ -21,40 +23,87 @@ def test_boilerplate_goes_and_shared_copies_stay(documents, sentence):
     found = {r.doc_id: r for r in line_dedup.without_recurring_lines(documents(texts)).collect()}
     assert len(found) == len(texts)
     for k, text in enumerate(texts):
-        lines = None if text is None else [x for x in text.split("\n") if "site team" not in x and x != passage]
+        first = k in (0, 6)
+        lines = None if text is None else [x for x in text.split("\n") if first or "site team" not in x and x != passage]
         assert found[k].text == (None if lines is None else "\n".join(lines))
-        assert found[k].n_dropped_lines == (1 if k < 11 else 0)
+        assert found[k].n_dropped_lines == (1 if k < 11 and not first else 0)
 
 
 def test_many_copies_of_one_document_do_not_protect_a_footer(documents, sentence):
     footer, copied = sentence(8), "\n".join(sentence(12) for _ in range(5))
     texts = [f"{sentence(20)}\n{sentence(20)}\n{footer}" for _ in range(4)] + [f"{copied}\n{footer}"] * 30
     found = {r.doc_id: r.text for r in line_dedup.without_recurring_lines(documents(texts)).collect()}
-    assert found == {k: text.removesuffix(f"\n{footer}") for k, text in enumerate(texts)}
+    assert found == {k: text.removesuffix(f"\n{footer}") if k else text for k, text in enumerate(texts)}
 
 
 def test_lines_shared_by_few_short_documents_all_go(documents, sentence):
-    """Whichever of its lines has the smallest hash, a document is told apart from others."""
+    """Short documents that share a line are still told apart."""
     footers = [sentence(8) for _ in range(12)]
     texts = [f"{sentence(12)}\n{footer}" for footer in footers for _ in range(3)]
     found = {r.doc_id: r.text for r in line_dedup.without_recurring_lines(documents(texts)).collect()}
-    assert found == {k: text.split("\n")[0] for k, text in enumerate(texts)}
+    assert found == {k: text.split("\n")[0] if k % 3 else text for k, text in enumerate(texts)}
 
 
-def test_a_passage_inside_the_lines_of_two_documents_goes(documents, sentence):
+def test_a_passage_inside_the_lines_of_two_documents_goes_from_one(documents, sentence):
     passage = f"{sentence(30)}. {sentence(25)}!"
     own = [f"{sentence(20)}." for _ in range(6)]
     texts = [f"{own[0]} {passage} {own[1]}\n\n{own[2]}", f"{own[3]}  {own[4]} {passage}\n{own[5]}"]
     found = line_dedup.without_recurring_lines(documents(texts)).orderBy("doc_id").collect()
-    assert [r.text for r in found] == [f"{own[0]} {own[1]}\n\n{own[2]}", f"{own[3]}  {own[4]}\n{own[5]}"]
-    assert [r.n_dropped_lines for r in found] == [1, 1]
+    assert [r.text for r in found] == [texts[0], f"{own[3]}  {own[4]}\n{own[5]}"]
+    assert [r.n_dropped_lines for r in found] == [0, 1]
 
 
-def test_templates_see_one_changed_field():
-    a = line_dedup.templates(b"the shop in town is open from nine to five on all days but sunday", 5)
-    b = line_dedup.templates(b"the shop in town is open from ten to five on all days but sunday", 5)
-    assert len(set(a) & set(b)) == 1 and a[0] != b[0]
-    assert line_dedup.templates(b"too few words", 5) == []
+def test_paragraphs_with_common_sentences_keep_their_own(documents, sentence):
+    common = [f"{sentence(9)}." for _ in range(14)]
+    own = [[f"{sentence(9)}." for _ in range(6)] for _ in range(2)]
+    texts = [" ".join(common + own[0]), " ".join(common + own[1])]
+    found = line_dedup.without_recurring_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text.strip() for r in found] == [texts[0], " ".join(own[1])]
+
+
+def plain_recurring(texts, min_words=5):
+    """The sentences that go, by comparing every sentence with all those of earlier documents."""
+
+    def parsed(text):
+        for n, line in enumerate((text or "").split("\n")):
+            for k, one in enumerate(re.split(r"(?<=[.!?])(?= )", line)):
+                words = [re.sub(r".*(?:[0-9@]|://).*", "<*>", w) for w in one.lower().split()]
+                if len(words) >= min_words:
+                    yield n, k, words
+
+    def alike(a, b):
+        """Equal, or different only inside one field of three words behind the leading ones."""
+        if len(a) != len(b):
+            return False
+        places = [i for i, (x, y) in enumerate(zip(a, b)) if x != y]
+        return not places or len(a) >= 12 and places[0] >= 3 and (places[0] - 3) // 3 == (places[-1] - 3) // 3
+
+    all_parsed = [list(parsed(t)) for t in texts]
+    return {
+        (doc, n, k) for doc, rows in enumerate(all_parsed) for n, k, words in rows
+        if any(alike(words, other) for before in all_parsed[:doc] for _, _, other in before)
+    }
+
+
+def test_dropped_sentences_equal_a_plain_comparison(documents, sentence):
+    rng = random.Random(4)
+    pool = [sentence(n).split() for n in (4, 5, 8, 12, 13, 20, 31) for _ in range(3)]
+
+    def varied():
+        words = list(rng.choice(pool))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            words[rng.randrange(len(words))] = rng.choice(["Changed", "x9", "a@b", "17"])
+        return " ".join(words) + rng.choice([".", "!", "", "?"])
+
+    texts = [sentence(60) + "\n" + "".join(varied() + rng.choice([" ", "  ", "\n", "\n\n"]) for _ in range(rng.randint(1, 4))) for _ in range(40)]
+    found = line_dedup.recurring_sentences(documents(texts)).collect()
+    assert {(r.id, place >> 32, place & 0xFFFFFFFF) for r in found for place in r.drop} == plain_recurring(texts)
+
+
+def test_columns_named_like_internal_ones_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", 5, "p", "q", "r")], "doc_id long, text string, n_dropped_lines int, `drop` string, row string, id string")
+    assert line_dedup.without_recurring_lines(docs).collect()[0].asDict() == {"doc_id": 1, "text": "a b c d e", "drop": "p", "row": "q", "id": "r", "n_dropped_lines": 0}
+    assert line_dedup.without_recurring_lines(docs.limit(0)).count() == 0
 
 
 def test_leaks_are_found_and_others_left(spark, documents, sentence):

@@ -54,7 +54,7 @@ def test_phrases_equal_a_plain_count(spark):
     rows = [(rng.choice(["en", "de", None, "und"]), text(rng.randint(0, 120))) for _ in range(150)]
     rows += [("en", "New york city hall " * 40), ("en", "in the big apple. " * 9)] + [("de", t) for t in ODD] + [("xx", None)]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
-    for shard_bytes in (1 << 23, 500):
+    for shard_bytes in (1 << 22, 500):
         index_size = phrase_mining.phrase_counts.__defaults__
         phrase_mining.phrase_counts.__defaults__ = (*index_size[:3], shard_bytes, 12)
         try:

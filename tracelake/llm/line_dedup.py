@@ -1,127 +1,175 @@
 """Removal of boilerplate that recurs across documents, found as log-like templates.
 
-Each line, and each sentence inside a line, is parsed down a tree of fixed depth: its number of words, then its leading
-words, then the rest. Words that look variable (they hold a digit, an @ or ://) become a
-wildcard on the way. In the leaf, a longer line also stands for three templates in which
-one third of the remaining words is a wildcard, so lines that differ in one field
-share a template although no pair of lines is ever compared. By its sentences a passage is
-recognised wherever in a line it begins.
-
-A template is boilerplate when it occurs in several documents that otherwise differ.
-Near duplicates, however many, count as one document. Lines shared only by copies of one
-document therefore stay; whole copies are the business of the near-duplicate join.
+Each sentence is parsed down a tree of fixed depth: its number of words, then its leading words, then the
+rest. Words that look variable (they hold a digit, an @ or ://) become a wildcard on the way.
+A longer sentence also stands for templates in which three neighbouring words behind
+the leading ones are a wildcard, so sentences that differ in one field share a template although no pair is ever
+compared. By its sentences a passage is recognised wherever in a line it begins.
+
+Of the documents that share a template, the one with the smallest id keeps its sentence, and so do near copies of that
+document; all others lose theirs. Each sentence that goes thus has its like in a document with a smaller id, and whole
+copies are left to the near-duplicate join. Near copies are told by a short sketch of each document's word pairs.
 """
 
 from __future__ import annotations
 
-import re
+import zlib
 from collections.abc import Iterator
-from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelake.llm.ngram_join import near_duplicates
-from tracelake.llm.staging import cut, few_or_shuffled, staged
+from tracelake.llm.shingles import mix
+from tracelake.llm.staging import few_or_shuffled, staged
 
-_VARIABLE = re.compile(rb"\S*(?:[0-9@]|://)\S*")
 _LEADING = 3
-_FIELDS = 3
-_ROWS = "id {id}, place long, key long"
+_FIELD = 3
 #: A sentence ends before the blank that follows its full stop, so sentences put together give the line.
 _SENTENCE_END = r"(?<=[.!?])(?= )"
-_SENTENCES = re.compile(_SENTENCE_END.encode())
-#: The place of sentence k, from 1, of line n is n * _LINE + k; that of the whole line is n * _LINE.
+#: The place of sentence k of line n is n * _LINE + k, both counted from 0.
 _LINE = 1 << 32
-
-
-def _hash(*parts: bytes) -> int:
-    return int.from_bytes(blake2b(b"\0".join(parts), digest_size=8).digest(), "little", signed=True)
-
-
-def templates(line: bytes, min_words: int) -> list[int]:
-    """Hashes of the templates that a line belongs to; none for a line that is too short."""
-    words = _VARIABLE.sub(b"<*>", line.lower()).split()
-    if len(words) < min_words:
-        return []
-    branch = (str(len(words)).encode(), *words[:_LEADING])
-    rest = words[_LEADING:]
-    found = [_hash(*branch, *rest)]
-    if len(rest) >= 3 * _FIELDS:
-        cuts = [len(rest) * k // _FIELDS for k in range(_FIELDS + 1)]
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            found.append(_hash(b"field%d" % k, *branch, *rest[:a], b"<*>", *rest[b:]))
-    return found
-
-
-def _units(text: bytes) -> Iterator[tuple[int, bytes]]:
-    """The places and texts of all lines and, where a line has several, of its sentences."""
-    for n, line in enumerate(text.split(b"\n")):
-        yield n * _LINE, line
-        sentences = _SENTENCES.split(line)
-        if len(sentences) > 1:
-            yield from enumerate(sentences, n * _LINE + 1)
+#: Tokens that never occur in UTF-8 stand for the ends of documents, lines and sentences.
+_DOC, _NEXT, _STOP = b"\xfd", b"\xff", b"\xfe"
+_WILD = np.uint64(0x51ED2701)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BITS = 256
+#: Sketches that differ in more bits belong to different documents; word pairs with a Jaccard similarity of 0.8 differ in so many.
+_APART = 26
+
+
+class _WordHashes(dict):
+    """The number of each word, one for all that look variable; the ends of sentences, lines and documents are 1, 2 and 3."""
+
+    def __missing__(self, word: bytes) -> int:
+        variable = b"@" in word or b"://" in word or any(48 <= c < 58 for c in word)
+        self[word] = found = int(_WILD) if variable else zlib.crc32(word) << 24 | (zlib.adler32(word) & 0xFFFFFF) | 1 << 60
+        return found
+
+
+_ENDS = {_STOP: 1, _NEXT: 2, _DOC: 3}
+_hashes = _WordHashes(_ENDS)
+
+
+def _numbers(texts: list[str | None]) -> np.ndarray:
+    """The words of many texts as numbers, each text followed by the end of a document."""
+    raw = (b" " + _DOC + b" ").join((t or "").encode("utf-8", "replace") for t in texts) + b" " + _DOC
+    raw = raw.lower().replace(b"\n", b" " + _NEXT + b" ")
+    for mark in (b".", b"!", b"?"):
+        raw = raw.replace(mark + b" ", mark + b" " + _STOP + b" ")
+    if len(_hashes) > 1_000_000:
+        _hashes.clear()
+        _hashes.update(_ENDS)
+    words = raw.split()
+    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+
+
+def templates(numbers: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts from ``_numbers``: the document, place and hash of each template of each sentence with at least ``min_words`` words."""
+    ends = np.flatnonzero(numbers <= 3)
+    kind = numbers[ends]
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    size = ends - starts
+    doc = np.cumsum(kind == 3) - (kind == 3)
+    line = np.cumsum(kind >= 2) - (kind >= 2)
+    first_line = np.concatenate(([0], (line + 1)[kind == 3]))[doc]
+    at = np.arange(len(ends))
+    first_of_line = np.maximum.accumulate(np.where(np.concatenate(([True], kind[:-1] >= 2)), at, 0))
+    place = (line - first_line) * _LINE + at - first_of_line
+
+    within = np.arange(len(numbers)) - np.repeat(starts, size + 1)
+    power = np.cumprod(np.full(int(size.max(initial=0)) + 1, _ODD))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(numbers) * power[within])))
+    long = np.flatnonzero(size >= min_words)
+    start, n = starts[long], size[long]
+    whole = total[start + n] - total[start] + n.astype(np.uint64)
+
+    fields = np.where(n >= _LEADING + 3 * _FIELD, -(-(n - _LEADING) // _FIELD), 0)
+    owner = np.repeat(np.arange(len(long)), fields)
+    field = np.arange(len(owner)) - np.repeat(np.cumsum(fields) - fields, fields)
+    a = start[owner] + _LEADING + field * _FIELD
+    b = np.minimum(a + _FIELD, start[owner] + n[owner])
+    varied = whole[owner] - (total[b] - total[a]) + _WILD * (field + 1).astype(np.uint64)
+    owner = long[np.concatenate((np.arange(len(long)), owner))]
+    return doc[owner], place[owner], mix(np.concatenate((whole, varied))).view(np.int64)
+
+
+def sketch(numbers: np.ndarray) -> np.ndarray:
+    """The word pairs of a text as bits, one of the smallest hash in each of as many ranges, packed into integers.
+    An empty range takes the bit of the next one that is not. Similar texts differ in few bits."""
+    words = numbers[numbers > 3]
+    if not len(words):
+        return np.zeros(_BITS // 64, np.int64)
+    pairs = mix(words[:-1] * _ODD + words[1:]) if len(words) > 1 else mix(words)
+    least = np.full(_BITS, np.iinfo(np.uint64).max)
+    np.minimum.at(least, (pairs >> np.uint64(56)).astype(np.int64), pairs)
+    held = np.flatnonzero(least != np.iinfo(np.uint64).max)
+    source = held[np.searchsorted(held, np.arange(_BITS)) % len(held)]
+    bits = mix(least[source] + np.arange(_BITS).astype(np.uint64)) & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _parsed(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = batch.column("id").type
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                owner, place, key = [], [], []
-                for k, text in enumerate(part.column("text")):
-                    for at_place, raw in _units((text.as_py() or "").encode("utf-8", "replace")):
-                        for one in templates(raw, min_words):
-                            owner.append(k)
-                            place.append(at_place)
-                            key.append(one)
-                ids = part.column("id").take(pa.array(owner, pa.int64()))
-                columns = [ids.cast(kind), pa.array(place, pa.int64()), pa.array(key, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "place", "key"])
+                numbers = _numbers(part.column("text").to_pylist())
+                doc, place, key = templates(numbers, min_words)
+                texts = np.split(numbers, np.flatnonzero(numbers == 3) + 1)[: len(part)]
+                sketches = pa.array([sketch(one) for one in texts], pa.list_(pa.int64()))
+                owner = np.concatenate((doc, np.arange(len(part))))
+                none = pa.nulls(len(part), pa.int64())
+                columns = [[pa.array(place), none], [pa.array(key), none], [pa.nulls(len(doc), sketches.type), sketches]]
+                ids = part.column("id").take(pa.array(owner))
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.concat_arrays, columns)], names=["id", "place", "key", "sketch"])
 
     return run
 
 
-def recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, drop): for each document with boilerplate the places of those lines and sentences.
+def recurring_sentences(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows (id, drop): for each document with boilerplate the places of the sentences that it loses.
 
-    A line or sentence counts from ``min_words`` words on. A template is boilerplate when at least
-    ``min_docs`` documents hold it that are not near duplicates of each other.
+    A sentence counts from ``min_words`` words on.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    lines = staged(docs.mapInArrow(_parsed(min_words), _ROWS.format(id=docs.schema["id"].dataType.simpleString())), "lines")
-    several = lines.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
-    shared = staged(lines.join(several, "key").withColumn("doc", F.xxhash64("id")), "shared-lines")
+    kind = docs.schema["id"].dataType.simpleString()
+    parsed = staged(docs.mapInArrow(_parsed(min_words), f"id {kind}, place long, key long, sketch array<long>"), "sentences")
+    sentences = parsed.where("key is not null").select("id", "place", "key")
+    shared = sentences.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
+    held = staged(sentences.join(few_or_shuffled(staged(shared, "templates")), "key").where("id != first").select("id", "place", "first").distinct(), "shared-sentences")
 
-    holders = few_or_shuffled(cut(shared.select("doc").distinct()))
-    texts = docs.select(F.xxhash64("id").alias("doc"), "text").join(holders, "doc", "left_semi")
-    copies = cut(near_duplicates(texts, id_col="doc").where("doc != component_id").select("doc", "component_id"))
-    apart = shared.join(few_or_shuffled(copies), "doc", "left").select("key", F.coalesce("component_id", "doc").alias("component"))
-    boilerplate = apart.groupBy("key").agg(F.count_distinct("component").alias("n")).where(F.col("n") >= min_docs).select("key")
-    return shared.join(boilerplate, "key").groupBy("id").agg(F.collect_set("place").alias("drop"))
+    pairs = held.select("id", "first").distinct()
+    sketches = few_or_shuffled(parsed.where("key is null").groupBy("id").agg(F.min("sketch").alias("sketch")))
+    both = pairs.join(sketches, "id").join(sketches.toDF("first", "other"), "first")
+    distance = "aggregate(zip_with(sketch, other, (a, b) -> bit_count(a ^ b)), 0, (n, x) -> n + x)"
+    apart = staged(both.where(f"{distance} > {_APART}").select("id", "first"), "different-documents")
+    return held.join(apart, ["id", "first"]).groupBy("id").agg(F.collect_set("place").alias("drop"))
 
 
-def without_recurring_lines(docs: DataFrame, min_docs: int = 2, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with boilerplate cut out of the text, and n_dropped_lines as last column: how many
-    lines lost all or some of their sentences.
+def without_recurring_lines(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text", count_col: str = "n_dropped_lines") -> DataFrame:
+    """``docs`` with boilerplate cut out of the text, and ``count_col`` as last column: how many
+    lines lost all or some of their sentences. A column of that name is replaced.
 
     All rows and all other columns stay, also when no line is left (the text is then
     empty). A null text stays null and a row with a null id stays as it is. Rows that repeat an id
-    are treated as one document whose rows all lose the lines found in any of them. The line
+    are treated as one document whose rows all lose the sentences found in any of them. The line
     feed that ended a dropped line goes with it, and so do the blanks before a dropped sentence.
     """
-    found = recurring_lines(docs, min_docs, min_words, id_col, text_col).select(F.col("id").alias("_id"), F.col("drop").alias("_drop"))
+    kept = [c for c in docs.columns if c != count_col]
+    row = F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row")
+    found = recurring_sentences(docs, min_words, id_col, text_col)
+    text, drop = F.col("row").getField(text_col), F.col("drop")
 
     def left(line: Column, n: Column) -> Column:
-        """The sentences that stay of line n; none when the whole line goes."""
+        """The sentences that stay of line n."""
         start = n.cast("long") * _LINE
-        sentences = F.filter(F.split(line, _SENTENCE_END), lambda x, k: ~F.array_contains(F.col("_drop"), start + k + 1))
-        return F.when(~F.array_contains(F.col("_drop"), start), sentences).otherwise(F.array().cast("array<string>"))
-
-    lines = F.filter(F.transform(F.split(F.col(text_col), "\n"), left), lambda x: F.size(x) > 0)
-    text = F.when(F.col("_drop").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(lines, lambda x: F.array_join(x, "")), "\n"))
-    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    touched = F.size(F.array_distinct(F.transform("_drop", lambda x: F.shiftright(x, 32))))
-    return docs.join(found, F.col(id_col) == F.col("_id"), "left").select(*columns, F.when(F.col("_drop").isNull(), 0).otherwise(touched).alias("n_dropped_lines"))
+        return F.filter(F.split(line, _SENTENCE_END), lambda x, k: ~F.array_contains(drop, start + k))
+
+    lines = F.filter(F.transform(F.split(text, "\n"), left), lambda x: F.size(x) > 0)
+    cut = F.when(drop.isNull(), text).otherwise(F.array_join(F.transform(lines, lambda x: F.array_join(x, "")), "\n"))
+    columns = [(cut if c == text_col else F.col("row").getField(c)).alias(c) for c in kept]
+    touched = F.size(F.array_distinct(F.transform(drop, lambda x: F.shiftright(x, 32))))
+    joined = docs.select(F.col(f"`{id_col}`").alias("id"), row).join(found, "id", "left")
+    return joined.select(*columns, F.when(drop.isNull(), 0).otherwise(touched).alias(count_col))

@@ -173,7 +173,7 @@ def _phrases(index: DataFrame, length: int, frequent=None, bits: int = 0) -> Dat
     return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL)
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 23, bits: int = 27) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 22, bits: int = 27) -> tuple[DataFrame, DataFrame]:
     """Stored tables: (lang, phrase, f, length) with every phrase of one to four words that occurs at least
     ``least`` times in its language, and (lang, n) with the words of each language.
 
