@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.conftest import ODD
 from tracelake.llm import phrase_mining
@@ -54,7 +55,7 @@ def test_phrases_equal_a_plain_count(spark):
     rows = [(rng.choice(["en", "de", None, "und"]), text(rng.randint(0, 120))) for _ in range(150)]
     rows += [("en", "New york city hall " * 40), ("en", "in the big apple. " * 9)] + [("de", t) for t in ODD] + [("xx", None)]
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
-    for shard_bytes in (1 << 22, 500):
+    for shard_bytes in (1 << 21, 500):
         index_size = phrase_mining.phrase_counts.__defaults__
         phrase_mining.phrase_counts.__defaults__ = (*index_size[:3], shard_bytes, 12)
         try:
@@ -78,6 +79,6 @@ def test_intervals_of_the_index_count_phrases():
     intervals, wanted = index.first, np.ones(len(ids), bool)
     for length in (2, 3, 4):
         intervals = index.extended(intervals)
-        rows = index.counted("x", intervals, wanted, length).to_pydict()
+        rows = pa.Table.from_batches(index.counted("x", intervals, wanted, length, 7)).to_pydict()
         plain = Counter(" ".join("" if i == 0 else "abc"[i - 1] for i in ring[k : k + length]) for k in range(len(ids)))
         assert dict(zip(rows["phrase"], rows["f"])) == plain

@@ -65,8 +65,8 @@ def _numbers(texts: list[str | None]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
-def templates(numbers: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For texts from ``_numbers``: the document, place and hash of each template of each sentence with at least ``min_words`` words."""
+def templates(numbers: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For texts from ``_numbers``: the document, the place and the hashes of all templates of each sentence with at least ``min_words`` words."""
     ends = np.flatnonzero(numbers <= 3)
     kind = numbers[ends]
     starts = np.concatenate(([0], ends[:-1] + 1))
@@ -91,23 +91,30 @@ def templates(numbers: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarr
     a = start[owner] + _LEADING + field * _FIELD
     b = np.minimum(a + _FIELD, start[owner] + n[owner])
     varied = whole[owner] - (total[b] - total[a]) + _WILD * (field + 1).astype(np.uint64)
-    owner = long[np.concatenate((np.arange(len(long)), owner))]
-    return doc[owner], place[owner], mix(np.concatenate((whole, varied))).view(np.int64)
-
-
-def sketch(numbers: np.ndarray) -> np.ndarray:
-    """The word pairs of a text as bits, one of the smallest hash in each of as many ranges, packed into integers.
-    An empty range takes the bit of the next one that is not. Similar texts differ in few bits."""
-    words = numbers[numbers > 3]
-    if not len(words):
-        return np.zeros(_BITS // 64, np.int64)
-    pairs = mix(words[:-1] * _ODD + words[1:]) if len(words) > 1 else mix(words)
-    least = np.full(_BITS, np.iinfo(np.uint64).max)
-    np.minimum.at(least, (pairs >> np.uint64(56)).astype(np.int64), pairs)
-    held = np.flatnonzero(least != np.iinfo(np.uint64).max)
-    source = held[np.searchsorted(held, np.arange(_BITS)) % len(held)]
-    bits = mix(least[source] + np.arange(_BITS).astype(np.uint64)) & np.uint64(1)
-    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+    ends = np.concatenate(([0], np.cumsum(fields + 1)))
+    keys = np.empty(ends[-1], np.uint64)
+    keys[ends[:-1]] = whole
+    keys[ends[owner] + 1 + field] = varied
+    return doc[long], place[long], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(mix(keys).view(np.int64)))
+
+
+def sketches(numbers: np.ndarray) -> np.ndarray:
+    """For texts from ``_numbers``: a row of bits for the word pairs of each, packed into integers; similar texts differ in few.
+    Each bit belongs to the smallest hash in one range. An empty range takes the next one that is not; without pairs all bits are 0."""
+    text = np.cumsum(numbers == 3)
+    texts, at = int(text[-1]), np.flatnonzero(numbers > 3)
+    words, text = numbers[at], text[at]
+    pair = np.flatnonzero(text[1:] == text[:-1])
+    pairs = mix(words[pair] * _ODD + words[pair + 1])
+    none = np.iinfo(np.uint64).max
+    least = np.full(texts * _BITS, none)
+    np.minimum.at(least, text[pair] * _BITS + (pairs >> np.uint64(56)).astype(np.int64), pairs)
+    least = least.reshape(texts, _BITS)
+    twice = np.where(np.hstack((least, least)) != none, np.arange(2 * _BITS), 2 * _BITS)
+    source = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :_BITS] % _BITS
+    bits = mix(np.take_along_axis(least, source, 1) + np.arange(_BITS, dtype=np.uint64)) & np.uint64(1)
+    bits[(least == none).all(axis=1)] = 0
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
 
 
 def _parsed(min_words: int):
@@ -116,14 +123,12 @@ def _parsed(min_words: int):
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 numbers = _numbers(part.column("text").to_pylist())
-                doc, place, key = templates(numbers, min_words)
-                texts = np.split(numbers, np.flatnonzero(numbers == 3) + 1)[: len(part)]
-                sketches = pa.array([sketch(one) for one in texts], pa.list_(pa.int64()))
+                doc, place, keys = templates(numbers, min_words)
+                bits = pa.array(list(sketches(numbers)), pa.list_(pa.int64()))
                 owner = np.concatenate((doc, np.arange(len(part))))
-                none = pa.nulls(len(part), pa.int64())
-                columns = [[pa.array(place), none], [pa.array(key), none], [pa.nulls(len(doc), sketches.type), sketches]]
+                columns = [[pa.array(place), pa.nulls(len(part), pa.int64())], [keys, pa.nulls(len(part), keys.type)], [pa.nulls(len(doc), bits.type), bits]]
                 ids = part.column("id").take(pa.array(owner))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.concat_arrays, columns)], names=["id", "place", "key", "sketch"])
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.concat_arrays, columns)], names=["id", "place", "keys", "sketch"])
 
     return run
 
@@ -135,13 +140,13 @@ def recurring_sentences(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
-    parsed = staged(docs.mapInArrow(_parsed(min_words), f"id {kind}, place long, key long, sketch array<long>"), "sentences")
-    sentences = parsed.where("key is not null").select("id", "place", "key")
+    parsed = staged(docs.mapInArrow(_parsed(min_words), f"id {kind}, place long, keys array<long>, sketch array<long>"), "sentences")
+    sentences = parsed.where("keys is not null").select("id", "place", F.explode("keys").alias("key"))
     shared = sentences.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    held = staged(sentences.join(few_or_shuffled(staged(shared, "templates")), "key").where("id != first").select("id", "place", "first").distinct(), "shared-sentences")
+    held = staged(sentences.join(shared, "key").where("id != first").select("id", "place", "first").distinct(), "shared-sentences")
 
     pairs = held.select("id", "first").distinct()
-    sketches = few_or_shuffled(parsed.where("key is null").groupBy("id").agg(F.min("sketch").alias("sketch")))
+    sketches = few_or_shuffled(parsed.where("keys is null").groupBy("id").agg(F.min("sketch").alias("sketch")))
     both = pairs.join(sketches, "id").join(sketches.toDF("first", "other"), "first")
     distance = "aggregate(zip_with(sketch, other, (a, b) -> bit_count(a ^ b)), 0, (n, x) -> n + x)"
     apart = staged(both.where(f"{distance} > {_APART}").select("id", "first"), "different-documents")

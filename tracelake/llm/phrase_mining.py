@@ -61,17 +61,19 @@ class ShardIndex:
         new = np.concatenate(([True], (self.first[1:] != self.first[:-1]) | (behind[1:] != behind[:-1])))
         return np.cumsum(new) - 1
 
-    def counted(self, lang: str, intervals: np.ndarray, wanted: np.ndarray, length: int) -> pa.RecordBatch:
-        """The phrases of ``length`` words whose first row is ``wanted``, with their counts."""
+    def counted(self, lang: str, intervals: np.ndarray, wanted: np.ndarray, length: int, at_once: int = 50_000) -> Iterator[pa.RecordBatch]:
+        """The phrases of ``length`` words whose first row is ``wanted``, with their counts, some at a time."""
         starts = np.flatnonzero(np.diff(intervals, prepend=-1))
         sizes = np.diff(starts, append=len(intervals))
         keep = wanted[starts]
-        at, found = starts[keep], []
-        for _ in range(length):
-            found.append(pc.take(pa.array(self.words, pa.string()), pa.array(self.first[at])))
-            at = self.step[at]
-        phrases = pc.binary_join_element_wise(*found, " ")
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(sizes[keep])], schema=_PHRASES)
+        starts, sizes, words = starts[keep], sizes[keep], pa.array(self.words, pa.string())
+        for k in range(0, len(starts), at_once):
+            at, found = starts[k : k + at_once], []
+            for _ in range(length):
+                found.append(pc.take(words, pa.array(self.first[at])))
+                at = self.step[at]
+            phrases = pc.binary_join_element_wise(*found, " ")
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(sizes[k : k + at_once])], schema=_PHRASES)
 
 
 def _indexed(lang: str, texts: list[bytes]) -> pa.RecordBatch:
@@ -160,20 +162,20 @@ def _phrases(index: DataFrame, length: int, frequent=None, bits: int = 0) -> Dat
                 if length == 2:
                     single = known(hashed)
                     single[0] = False
-                    yield own.counted(lang, pairs, single[own.first] & single[own.first[own.step]], 2)
+                    yield from own.counted(lang, pairs, single[own.first] & single[own.first[own.step]], 2)
                     continue
                 heads = np.flatnonzero(np.diff(pairs, prepend=-1))
                 a, b = own.first[heads], own.first[own.step[heads]]
                 good = (known(hashed[a], hashed[b]) & (a != 0) & (b != 0))[pairs]
                 triples = own.extended(pairs)
                 good_triples = good & good[own.step]
-                yield own.counted(lang, triples, good_triples, 3)
-                yield own.counted(lang, own.extended(triples), good & good_triples[own.step], 4)
+                yield from own.counted(lang, triples, good_triples, 3)
+                yield from own.counted(lang, own.extended(triples), good & good_triples[own.step], 4)
 
     return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL)
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 22, bits: int = 27) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 21, bits: int = 27) -> tuple[DataFrame, DataFrame]:
     """Stored tables: (lang, phrase, f, length) with every phrase of one to four words that occurs at least
     ``least`` times in its language, and (lang, n) with the words of each language.
 
