@@ -329,10 +329,12 @@ def answer_questions(
     experiment_id: str = "batch_agent",
     rate_per_s: float | None = None,
     partitions: int | None = None,
+    retrieve: Callable[..., DataFrame] = keyword_retrieve,
 ) -> DataFrame:
     """Run the retrieval-augmented agent over a table of questions as run ``run_id``.
 
-    Each distinct question is retrieved against ``kb``, prompted and sent to the model;
+    Each distinct question is retrieved against ``kb`` by ``retrieve(questions, kb, k=k)``, which returns
+    question_id, rank, entry_id and text, at least one row per question. It is then prompted and sent to the model;
     answers are appended to ``<out_path>/answers`` and three spans per question to
     ``<out_path>/otel_spans`` (day-partitioned). Questions already answered in this run
     are skipped, so a rerun never calls the model again for them. Returns the run's
@@ -345,7 +347,7 @@ def answer_questions(
     if path_exists(spark, answers_path):
         done = spark.read.parquet(answers_path).where(F.col("run_id") == run_id).select("question_id")
         q = q.join(done, "question_id", "left_anti")
-    hits = hits_by_key(keyword_retrieve(q, kb, k=k))
+    hits = hits_by_key(retrieve(q, kb, k=k))
     prompts = cut_lineage(q.join(hits, "question_id").select(
         "question_id",
         "question",

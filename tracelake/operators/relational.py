@@ -57,6 +57,26 @@ def latest_spans(spans: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
+def in_force(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], at: str, since: str, tie: str | None = None
+) -> DataFrame:
+    """``rows`` with the entry of ``history`` that was in force for its ``keys`` at the time ``at``.
+
+    An entry holds from ``since`` until the next entry of its keys begins; of entries that begin together
+    the one with the greatest ``tie`` counts. The other columns of ``history`` are added, NULL where none was in
+    force. Each row meets at most one interval, so nothing has to be grouped after the join.
+    """
+    keys = list(keys)
+    added = [c for c in history.columns if c not in (*keys, since, tie)]
+    entries = latest_rows(history, [*keys, since], [F.col(tie or since)], added)
+    until = F.lead(since).over(Window.partitionBy(*keys).orderBy(since))
+    spans = entries.select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.col(since).alias("_since"), until.alias("_until"), *added)
+    match = (F.col("_since") <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    for k in keys:
+        match = match & (F.col(k) == F.col(f"_h_{k}"))
+    return rows.join(spans, match, "left").drop("_since", "_until", *[f"_h_{k}" for k in keys])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL keys match each other; keeps the left's keys."""
     r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in right.columns if c not in keys])

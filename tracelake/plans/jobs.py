@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tracelake.operators import enrich
 from tracelake.operators import evaluation as ev
+from tracelake.operators import failures
 from tracelake.operators import metrics as mt
-from tracelake.operators import rag
+from tracelake.operators import rag, ranking
 from tracelake.operators import reports as rp
 from tracelake.operators import spans as sp
 from tracelake.operators import traces as tr
@@ -83,6 +84,11 @@ def span_tree(spark: SparkSession, root: str) -> DataFrame:
     return tr.span_tree(_store(spark, root).otel_spans)
 
 
+def failure_origin(spark: SparkSession, root: str) -> DataFrame:
+    """For every failed trace, the span at which the failure began."""
+    return failures.failure_origin(_store(spark, root).otel_spans)
+
+
 def critical_path(spark: SparkSession, root: str) -> DataFrame:
     return tr.critical_path(_store(spark, root).otel_spans)
 
@@ -189,6 +195,12 @@ def keyword_retrieve(spark: SparkSession, root: str) -> DataFrame:
     return rag.keyword_retrieve(rag.distinct_questions(st.questions), st.knowledge_base, k=2)
 
 
+def ranked_retrieve(spark: SparkSession, root: str) -> DataFrame:
+    """The two most relevant knowledge entries per question."""
+    st = _store(spark, root)
+    return ranking.ranked_retrieve(rag.distinct_questions(st.questions), st.knowledge_base, k=2)
+
+
 def _contexts(st: TraceStore) -> DataFrame:
     hits = rag.hits_by_key(rag.keyword_retrieve(rag.distinct_questions(st.questions), st.knowledge_base, k=2))
     return hits.select("question_id", "hits", rag.context_assemble(F.col("hits")).alias("context"))
@@ -254,6 +266,12 @@ def cost_by_feature_flag(spark: SparkSession, root: str) -> DataFrame:
     return enrich.cost_by_feature_flag(st.otel_spans, st.flag_assignments, st.model_prices, flag="reranker_v2")
 
 
+def feature_flag_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What the reranker's flag changed for the users who had it on."""
+    st = _store(spark, root)
+    return enrich.feature_flag_effect(st.otel_spans, st.flag_assignments, st.otel_annotations, flag="reranker_v2")
+
+
 def cost_by_user_day(spark: SparkSession, root: str) -> DataFrame:
     st = _store(spark, root)
     return enrich.cost_by_user_day(st.otel_spans, st.model_prices)

@@ -23,14 +23,13 @@ from tracelake.streaming.incremental import run_incremental, upsert_partitions
 
 
 def first_arrivals(rows: DataFrame, keys=("trace_id", "span_id")) -> DataFrame:
-    """The first arriving row per key: least ingest_time (then landing batch, then the
-    least end and start, for a deterministic pick)."""
+    """The first arriving row per key: least ingest_time (then the least end and start, so that
+    the pick does not depend on how the stream was cut)."""
     return latest_rows(
         rows,
         list(keys),
         [
             -F.unix_micros("ingest_time"),
-            -F.col("mb"),
             -F.coalesce(F.col("end_time_unix_nano"), F.lit(0)),
             -F.col("start_time_unix_nano"),
         ],
@@ -88,78 +87,92 @@ def stream_error_rate_alerts(
     length_s: int = 300,
 ) -> DataFrame:
     """Alerts per (five-minute window, agent) whose error share crosses the threshold;
-    appended once when raised, never withdrawn."""
+    appended once when raised, never withdrawn.
+
+    The share is checked at every arrival time with the roots that had arrived by then, so the alerts do
+    not depend on how the stream is cut into micro-batches. The result carries the final counts.
+    """
     alerts = f"{out}/alerts"
+    window = ["window_start", "name"]
 
-    def current(all_rows):
+    def arrived(all_rows):
+        """Roots and errors per window, agent and arrival time."""
         roots = first_arrivals(all_rows.where(is_root()))
-        return _window_stats(roots, length_s, length_s, by=[F.col("name")]).select(
-            "window_start", "name", F.col("traces").alias("roots"), "errors",
-            (F.col("errors") / F.col("traces")).alias("error_rate"),
-        )
+        start = _windows("time", length_s, length_s).getField("start")
+        return roots.select(start.alias("window_start"), "name", "ingest_time", is_error().alias("_err")).groupBy(
+            *window, "ingest_time"
+        ).agg(F.count(F.lit(1)).alias("roots"), F.count_if("_err").alias("errors"))
+
+    def raised(counts):
+        so_far = Window.partitionBy(*window).orderBy("ingest_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = counts.select(*window, F.sum("roots").over(so_far).alias("roots"), F.sum("errors").over(so_far).alias("errors"))
+        over = (F.col("roots") >= min_roots) & (F.col("errors") / F.col("roots") > max_error_rate)
+        return running.where(over).select(*window).distinct()
 
     def on_batch(spark, batch, all_rows, batch_id):
-        if batch.where(is_root()).isEmpty():
-            return
-        raised = current(all_rows).where((F.col("roots") >= min_roots) & (F.col("error_rate") > max_error_rate))
+        touched = arrived(batch).select(*window).distinct()
+        new = raised(arrived(all_rows).join(touched, window, "left_semi"))
         if path_exists(spark, alerts):
-            before = spark.read.parquet(alerts).where(F.col("mb") < batch_id).select("window_start", "name")
-            raised = raised.join(before, ["window_start", "name"], "left_anti")
-        raised.write.mode("overwrite").parquet(f"{alerts}/mb={batch_id}")
+            before = spark.read.parquet(alerts).where(F.col("mb") < batch_id).select(*window)
+            new = new.join(before, window, "left_anti")
+        new.write.mode("overwrite").parquet(f"{alerts}/mb={batch_id}")
 
     run_incremental(stream, checkpoint, f"{out}/landing", on_batch)
-    if not path_exists(spark, alerts):
-        return current(spark.createDataFrame([], stream.schema).withColumn("mb", F.lit(0).cast("bigint"))).limit(0)
-    keys = spark.read.parquet(alerts).select("window_start", "name").distinct()
-    final = current(spark.read.parquet(f"{out}/landing"))
-    return final.join(keys, ["window_start", "name"], "left_semi")
+    final = arrived(spark.read.schema(stream.schema).parquet(f"{out}/landing")).groupBy(*window).agg(
+        F.sum("roots").alias("roots"), F.sum("errors").alias("errors")
+    )
+    keys = spark.read.parquet(alerts).select(*window).distinct() if path_exists(spark, alerts) else final.select(*window).limit(0)
+    return final.join(keys, window, "left_semi").withColumn("error_rate", F.col("errors") / F.col("roots"))
 
 
 # --- trace assembly ------------------------------------------------------------------------
 
 
-def sessions_of(rows: DataFrame, gap_s: int) -> DataFrame:
-    """Per trace, runs of rows (by ingest time) separated by more than ``gap_s``."""
-    w = Window.partitionBy("trace_id").orderBy("ingest_time", "span_id")
-    prev = F.lag("ingest_time").over(w)
-    gap = F.unix_micros("ingest_time") - F.unix_micros(prev)
-    flagged = rows.withColumn("_new", F.when(prev.isNull() | (gap > gap_s * 1_000_000), 1).otherwise(0))
-    sess = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per = sess.groupBy("trace_id", "_sid").agg(
-        F.min("ingest_time").alias("session_start"),
-        F.max("ingest_time").alias("session_end"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("span_id").alias("spans"),
-        F.max(is_root().cast("int")).alias("_root"),
-    )
-    return per.select(
-        "trace_id",
-        "session_start",
-        "session_end",
-        "rows",
-        "spans",
-        (F.col("_root") == 1).alias("has_root"),
-        (F.col("_sid") == 1).alias("first"),
+def trace_sessions(stream: DataFrame, gap_s: int = 300, lateness: str = "0 seconds") -> DataFrame:
+    """A stream of assembled traces: one row per run of a trace's rows that arrived at most ``gap_s`` apart.
+
+    Open traces are kept in Spark's state store, and a trace leaves it, as a row, once the newest arrival is more than
+    ``gap_s`` (and ``lateness``) past its last row. A micro-batch reads its own rows and
+    the open traces that they belong to, nothing else. Traces that are still open when the input ends stay open until
+    something later arrives.
+    """
+    quiet = f"{gap_s * 1_000_000 + 1} microseconds"  # a gap of exactly gap_s does not split a trace
+    return (
+        stream.where("trace_id != ''")
+        .select("trace_id", "span_id", "parent_span_id", "ingest_time")
+        .withWatermark("ingest_time", lateness)
+        .groupBy("trace_id", F.session_window("ingest_time", quiet))
+        .agg(
+            F.min("ingest_time").alias("session_start"),
+            F.max("ingest_time").alias("session_end"),
+            F.count(F.lit(1)).alias("rows"),
+            F.size(F.collect_set("span_id")).cast("bigint").alias("spans"),
+            F.max(is_root()).alias("has_root"),
+        )
+        .drop("session_window")
     )
 
 
 def stream_trace_assembly(
     spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, gap_s: int = 300
 ) -> DataFrame:
-    """Traces assembled into quiet-separated sessions of arrival; a late span opens a
-    second session row for its trace."""
+    """Append traces to a table as they go quiet; a late span gives its trace a second row.
+
+    Each micro-batch writes its rows under its own id, so one that is repeated after a failure replaces them. ``first``
+    marks the earliest row of each trace. See ``trace_sessions`` for what is still open at the end.
+    """
     results = f"{out}/sessions"
 
-    def on_batch(spark, batch, all_rows, batch_id):
-        touched = batch.where(F.col("trace_id") != "").select("trace_id").distinct()
-        if touched.isEmpty():
-            return
-        rows = all_rows.where(F.col("trace_id") != "").join(touched, "trace_id", "left_semi")
-        fresh = sessions_of(rows, gap_s).withColumn("bucket", F.pmod(F.xxhash64("trace_id"), F.lit(64)))
-        upsert_partitions(spark, fresh, results, ["trace_id"], "bucket")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{results}/mb={batch_id}")
 
-    run_incremental(stream, checkpoint, f"{out}/landing", on_batch)
-    return spark.read.parquet(results).drop("bucket")
+    sessions = trace_sessions(stream, gap_s)
+    query = sessions.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if not path_exists(spark, results):
+        return spark.createDataFrame([], sessions.schema).withColumn("first", F.lit(True))
+    found = spark.read.parquet(results)
+    return found.drop("mb").withColumn("first", F.col("session_start") == F.min("session_start").over(Window.partitionBy("trace_id")))
 
 
 # --- metric rollup, token totals, current assessments -----------------------------------------
@@ -297,11 +310,12 @@ def _earlier_batch_ids(spark: SparkSession, out: str, batch_id: int):
 
 
 def online_eval_stream(
-    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, context_window_s: int = 600
+    spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, context_window_s: int = 600, ended: bool = False
 ) -> DataFrame:
     """Scores each trace once, from its first arriving root row and the RETRIEVER spans
     arriving within ``context_window_s`` after it. A trace is scored as soon as the
-    stream has moved past that window (and at the end of the input)."""
+    stream has moved past that window. A stop changes nothing: traces still inside their window wait for
+    the next start. Only with ``ended``, when no more rows will ever come, are they scored at once."""
     scored = f"{out}/assessments"
 
     def pending_scores(all_rows, horizon, batch_id):
@@ -338,7 +352,8 @@ def online_eval_stream(
         pending_scores(all_rows, horizon, batch_id).write.mode("overwrite").parquet(f"{scored}/mb={batch_id}")
 
     run_incremental(stream, checkpoint, f"{out}/landing", on_batch)
-    # End of the available input: traces still inside their window are scored now.
+    if not ended:
+        return spark.read.parquet(scored).drop("mb")
     last = spark.read.parquet(f"{out}/landing").agg(F.max("mb")).first()[0]
     final_id = (last or 0) + 1_000_000
     pending_scores(spark.read.parquet(f"{out}/landing"), None, final_id).write.mode("overwrite").parquet(
