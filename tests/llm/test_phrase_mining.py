@@ -57,7 +57,7 @@ def test_phrases_equal_a_plain_count(spark):
     docs = spark.createDataFrame(rows, "lang string, text string").repartition(5)
     for shard_bytes in (1 << 21, 500):
         index_size = phrase_mining.phrase_counts.__defaults__
-        phrase_mining.phrase_counts.__defaults__ = (*index_size[:3], shard_bytes, 12)
+        phrase_mining.phrase_counts.__defaults__ = (*index_size[:3], shard_bytes)
         try:
             found = phrase_mining.collocations(docs, least=8, top=60)
             assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]

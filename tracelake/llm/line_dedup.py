@@ -13,14 +13,19 @@ copies are left to the near-duplicate join. Near copies are told by a short sket
 
 from __future__ import annotations
 
-import zlib
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelake.llm.bitmaps import BITS, broadcast_bitmap, is_set, slots_of
+from tracelake.llm.chunks import in_groups
 from tracelake.llm.shingles import mix
 from tracelake.llm.staging import few_or_shuffled, staged
 
@@ -30,8 +35,8 @@ _FIELD = 3
 _SENTENCE_END = r"(?<=[.!?])(?= )"
 #: The place of sentence k of line n is n * _LINE + k, both counted from 0.
 _LINE = 1 << 32
-#: Tokens that never occur in UTF-8 stand for the ends of documents, lines and sentences.
-_DOC, _NEXT, _STOP = b"\xfd", b"\xff", b"\xfe"
+#: Never part of a text in UTF-8; ends a document.
+_DOC = b"\xfd"
 _WILD = np.uint64(0x51ED2701)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BITS = 256
@@ -39,30 +44,60 @@ _BITS = 256
 _APART = 26
 
 
-class _WordHashes(dict):
-    """The number of each word, one for all that look variable; the ends of sentences, lines and documents are 1, 2 and 3."""
 
-    def __missing__(self, word: bytes) -> int:
-        variable = b"@" in word or b"://" in word or any(48 <= c < 58 for c in word)
-        self[word] = found = int(_WILD) if variable else zlib.crc32(word) << 24 | (zlib.adler32(word) & 0xFFFFFF) | 1 << 60
-        return found
+def _of(chars: bytes) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[list(chars)] = True
+    return found
 
 
-_ENDS = {_STOP: 1, _NEXT: 2, _DOC: 3}
-_hashes = _WordHashes(_ENDS)
+_WHITE, _STOPS, _VARIABLE = _of(b" \t\n\r\x0b\x0c" + _DOC), _of(b".!?"), _of(b"0123456789@")
+#: The numbers of the ends of sentences, lines and documents; those of words are larger.
+_STOP, _NEXT, _END = 1, 2, 3
+_BLOCK = 1 << 16
+_BLANK = re.compile(rb"[ \t\n\r\x0b\x0c\xfd]")
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of an odd number and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (int(_ODD), pow(int(_ODD), -1, 1 << 64)))
+
+
+def _block_numbers(raw: bytes) -> np.ndarray:
+    """The words and ends in a block of text, which ends with white space, as numbers.
+
+    Sums of bytes times powers up to each place give the hash of any word by one subtraction, so no word is ever taken out of the text.
+    """
+    b = np.frombuffer(raw, np.uint8)
+    white = _WHITE[b]
+    start = ~white
+    start[1:] &= white[:-1]
+    stop = np.zeros(len(b), bool)
+    stop[1:] = _STOPS[b[:-1]] & (b[1:] == 32)
+    starts, ends = np.flatnonzero(start), np.flatnonzero(white & ~np.concatenate(([True], white[:-1])))
+    up, down = _powers(1 << max(21, len(b).bit_length()))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((b + np.uint64(1)) * up[: len(b)])))
+    variable = _VARIABLE[b]
+    variable[:-2] |= (b[:-2] == 58) & (b[1:-1] == 47) & (b[2:] == 47)
+    seen = np.concatenate(([0], np.cumsum(variable, dtype=np.int32)))
+    words = np.where(seen[ends] > seen[starts], _WILD, mix((total[ends] - total[starts]) * down[starts]) | np.uint64(1 << 63))
+
+    at = np.flatnonzero(start | stop | (b == 10) | (b == _DOC[0]))
+    found = np.select([b[at] == 10, b[at] == _DOC[0]], [_NEXT, _END], _STOP).astype(np.uint64)
+    found[start[at]] = words
+    return found
 
 
 def _numbers(texts: list[str | None]) -> np.ndarray:
-    """The words of many texts as numbers, each text followed by the end of a document."""
-    raw = (b" " + _DOC + b" ").join((t or "").encode("utf-8", "replace") for t in texts) + b" " + _DOC
-    raw = raw.lower().replace(b"\n", b" " + _NEXT + b" ")
-    for mark in (b".", b"!", b"?"):
-        raw = raw.replace(mark + b" ", mark + b" " + _STOP + b" ")
-    if len(_hashes) > 1_000_000:
-        _hashes.clear()
-        _hashes.update(_ENDS)
-    words = raw.split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    """The words of many texts as numbers, each text followed by the end of a document. Words that look variable have one number."""
+    raw = b"".join((t or "").encode("utf-8", "replace") + _DOC for t in texts).lower()
+    found, at = [np.zeros(0, np.uint64)], 0
+    while at < len(raw):
+        cut = _BLANK.search(raw, min(at + _BLOCK, len(raw) - 1)).end()
+        found.append(_block_numbers(raw[at:cut]))
+        at = cut
+    return np.concatenate(found)
 
 
 def templates(numbers: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -108,7 +143,8 @@ def sketches(numbers: np.ndarray) -> np.ndarray:
     pairs = mix(words[pair] * _ODD + words[pair + 1])
     none = np.iinfo(np.uint64).max
     least = np.full(texts * _BITS, none)
-    np.minimum.at(least, text[pair] * _BITS + (pairs >> np.uint64(56)).astype(np.int64), pairs)
+    falling = np.argsort(~pairs)
+    least[(text[pair] * _BITS + (pairs >> np.uint64(56)).astype(np.int64))[falling]] = pairs[falling]  # of several, the last one stays
     least = least.reshape(texts, _BITS)
     twice = np.where(np.hstack((least, least)) != none, np.arange(2 * _BITS), 2 * _BITS)
     source = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :_BITS] % _BITS
@@ -120,9 +156,11 @@ def sketches(numbers: np.ndarray) -> np.ndarray:
 def _parsed(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                numbers = _numbers(part.column("text").to_pylist())
+            at = 0
+            for texts in in_groups(batch.column("text").to_pylist()):
+                part = batch.slice(at, len(texts))
+                at += len(texts)
+                numbers = _numbers(texts)
                 doc, place, keys = templates(numbers, min_words)
                 bits = pa.array(list(sketches(numbers)), pa.list_(pa.int64()))
                 owner = np.concatenate((doc, np.arange(len(part))))
@@ -133,6 +171,20 @@ def _parsed(min_words: int):
     return run
 
 
+def _matched(likely: Broadcast):
+    """Rows (id, place, key) of the templates whose bit is set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys")
+            flat = keys.flatten().to_numpy(zero_copy_only=False)
+            kept = np.flatnonzero(is_set(likely, slots_of(flat.view(np.uint64))))
+            row = pa.array(pc.list_parent_indices(keys).to_numpy()[kept])
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(row), batch.column("place").take(row), pa.array(flat[kept])], names=["id", "place", "key"])
+
+    return run
+
+
 def recurring_sentences(docs: DataFrame, min_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (id, drop): for each document with boilerplate the places of the sentences that it loses.
 
@@ -141,9 +193,12 @@ def recurring_sentences(docs: DataFrame, min_words: int = 5, id_col: str = "doc_
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = docs.schema["id"].dataType.simpleString()
     parsed = staged(docs.mapInArrow(_parsed(min_words), f"id {kind}, place long, keys array<long>, sketch array<long>"), "sentences")
-    sentences = parsed.where("keys is not null").select("id", "place", F.explode("keys").alias("key"))
-    shared = sentences.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    held = staged(sentences.join(shared, "key").where("id != first").select("id", "place", "first").distinct(), "shared-sentences")
+    sentences = parsed.where("keys is not null").select("id", "place", "keys")
+    ids = sentences.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    shared = staged(ids.where("first < last").select("key", "first"), "templates")
+    likely = broadcast_bitmap(shared.select(F.shiftrightunsigned("key", 64 - BITS).alias("slot")))
+    candidates = sentences.mapInArrow(_matched(likely), f"id {kind}, place long, key long")
+    held = staged(candidates.join(shared, "key").where("id != first").select("id", "place", "first").distinct(), "shared-sentences")
 
     pairs = held.select("id", "first").distinct()
     sketches = few_or_shuffled(parsed.where("keys is null").groupBy("id").agg(F.min("sketch").alias("sketch")))

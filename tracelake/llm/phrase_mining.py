@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelake.llm.bitmaps import broadcast_bitmap, is_set, slots_of
 from tracelake.llm.shingles import mix
 from tracelake.llm.staging import staged
 
@@ -113,31 +114,27 @@ def _hashes(words: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(words.astype(object), categorize=False) if len(words) else np.zeros(0, np.uint64)
 
 
-def _slots(lang: str, parts: list[np.ndarray], bits: int) -> np.ndarray:
+def _slots(lang: str, parts: list[np.ndarray]) -> np.ndarray:
     """The places of phrases in a bitmap, from the hashes of their words in order."""
     found = np.full(len(parts[0]), _hashes(np.array([lang]))[0])
     for one in parts:
         found = mix(found * np.uint64(0x9E3779B97F4A7C15) + one)
-    return (found >> np.uint64(64 - bits)).astype(np.int64)
+    return slots_of(found)
 
 
-def _bitmap(phrases: DataFrame, bits: int):
-    """A broadcast bitmap of 2 ** ``bits`` bits, 1 at the places of ``phrases`` (lang, phrase), which have equally many words."""
+def _bitmap(phrases: DataFrame):
+    """A bitmap of ``phrases`` (lang, phrase), which have equally many words."""
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, rows in batch.to_pandas().groupby("lang"):
                 parts = zip(*(phrase.split(" ") for phrase in rows["phrase"]))
-                yield pa.RecordBatch.from_arrays([pa.array(_slots(lang, [_hashes(np.array(p, object)) for p in parts], bits))], names=["slot"])
+                yield pa.RecordBatch.from_arrays([pa.array(_slots(lang, [_hashes(np.array(p, object)) for p in parts]))], names=["slot"])
 
-    found = phrases.select("lang", "phrase").mapInArrow(placed, "slot long").groupBy(F.expr("slot div 64").alias("at"))
-    rows = found.agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toPandas()
-    full = np.zeros(1 << (bits - 6), np.int64)
-    full[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return phrases.sparkSession.sparkContext.broadcast(full.view(np.uint64))
+    return broadcast_bitmap(phrases.select("lang", "phrase").mapInArrow(placed, "slot long"))
 
 
-def _phrases(index: DataFrame, length: int, frequent=None, bits: int = 0) -> DataFrame:
+def _phrases(index: DataFrame, length: int, frequent=None) -> DataFrame:
     """Rows (lang, phrase, f) of each shard: its words for ``length`` 1, pairs of frequent words for 2,
     and for 3 all phrases of three and four words made of frequent pairs."""
 
@@ -155,8 +152,7 @@ def _phrases(index: DataFrame, length: int, frequent=None, bits: int = 0) -> Dat
                 hashed = _hashes(words)
 
                 def known(*parts: np.ndarray) -> np.ndarray:
-                    at = _slots(lang, list(parts), bits)
-                    return (frequent.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
+                    return is_set(frequent, _slots(lang, list(parts)))
 
                 pairs = own.extended(own.first)
                 if length == 2:
@@ -175,7 +171,7 @@ def _phrases(index: DataFrame, length: int, frequent=None, bits: int = 0) -> Dat
     return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL)
 
 
-def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 21, bits: int = 27) -> tuple[DataFrame, DataFrame]:
+def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
     """Stored tables: (lang, phrase, f, length) with every phrase of one to four words that occurs at least
     ``least`` times in its language, and (lang, n) with the words of each language.
 
@@ -186,12 +182,13 @@ def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text
     index = staged(docs.mapInArrow(_shards(shard_bytes), _INDEX_SQL), "word-index")
 
     def summed(rows: DataFrame, label: str) -> DataFrame:
-        found = rows.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+        # A shard has one row per phrase, so little is left to combine before the shuffle, and a map of all phrases there would fill the memory.
+        found = rows.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
         return staged(found.withColumn("length", F.size(F.split("phrase", " "))), label)
 
     single = summed(_phrases(index, 1), "words")
-    pairs = summed(_phrases(index, 2, _bitmap(single, bits), bits), "word-pairs")
-    longer = summed(_phrases(index, 3, _bitmap(pairs, bits), bits), "phrases")
+    pairs = summed(_phrases(index, 2, _bitmap(single)), "word-pairs")
+    longer = summed(_phrases(index, 3, _bitmap(pairs)), "phrases")
     return single.union(pairs).union(longer), index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 
