@@ -7,7 +7,6 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 
 from tests.llm.conftest import ODD
 from tracelake.llm import phrase_mining
@@ -79,6 +78,5 @@ def test_intervals_of_the_index_count_phrases():
     intervals, wanted = index.first, np.ones(len(ids), bool)
     for length in (2, 3, 4):
         intervals = index.extended(intervals)
-        rows = pa.Table.from_batches(index.counted("x", intervals, wanted, length, 7)).to_pydict()
-        plain = Counter(" ".join("" if i == 0 else "abc"[i - 1] for i in ring[k : k + length]) for k in range(len(ids)))
-        assert dict(zip(rows["phrase"], rows["f"])) == plain
+        rows = [(*ids, n) for parts, sizes in index.counted(intervals, wanted, length, 7) for *ids, n in zip(*parts, sizes)]
+        assert {tuple(map(int, r[:-1])): r[-1] for r in rows} == Counter(tuple(ring[k : k + length]) for k in range(len(ids)))

@@ -18,9 +18,9 @@ BITS = 27
 def broadcast_bitmap(slots: DataFrame) -> Broadcast:
     """A bitmap with the bits of ``slots`` (slot, from 0 to 2 ** BITS - 1) set."""
     one = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    rows = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    rows = slots.groupBy(F.expr("slot div 64").alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     full = np.zeros(1 << (BITS - 6), np.int64)
-    full[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    full[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return slots.sparkSession.sparkContext.broadcast(full.view(np.uint64))
 
 

@@ -9,7 +9,7 @@ the counts, which Spark sums across shards.
 A phrase is at least as rare as any part of it. Only phrases whose words, then whose word
 pairs, are frequent in the whole corpus are therefore counted further. The frequent ones reach
 the tasks as a bitmap of fixed size: a clash of two phrases there costs a row that is
-summed in vain, never a count.
+summed in vain, never a count. Phrases are first summed by hash and only the likely ones then by their words.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelake.llm.bitmaps import broadcast_bitmap, is_set, slots_of
+from tracelake.llm.bitmaps import BITS, broadcast_bitmap, is_set, slots_of
 from tracelake.llm.shingles import mix
 from tracelake.llm.staging import staged
 
@@ -62,19 +63,18 @@ class ShardIndex:
         new = np.concatenate(([True], (self.first[1:] != self.first[:-1]) | (behind[1:] != behind[:-1])))
         return np.cumsum(new) - 1
 
-    def counted(self, lang: str, intervals: np.ndarray, wanted: np.ndarray, length: int, at_once: int = 50_000) -> Iterator[pa.RecordBatch]:
-        """The phrases of ``length`` words whose first row is ``wanted``, with their counts, some at a time."""
+    def counted(self, intervals: np.ndarray, wanted: np.ndarray, length: int, at_once: int = 50_000) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """The phrases of ``length`` words whose first row is ``wanted``, some at a time: the ids of their first, second and further words, and their counts."""
         starts = np.flatnonzero(np.diff(intervals, prepend=-1))
         sizes = np.diff(starts, append=len(intervals))
         keep = wanted[starts]
-        starts, sizes, words = starts[keep], sizes[keep], pa.array(self.words, pa.string())
+        starts, sizes = starts[keep], sizes[keep]
         for k in range(0, len(starts), at_once):
             at, found = starts[k : k + at_once], []
             for _ in range(length):
-                found.append(pc.take(words, pa.array(self.first[at])))
+                found.append(self.first[at])
                 at = self.step[at]
-            phrases = pc.binary_join_element_wise(*found, " ")
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(sizes[k : k + at_once])], schema=_PHRASES)
+            yield found, sizes[k : k + at_once]
 
 
 def _indexed(lang: str, texts: list[bytes]) -> pa.RecordBatch:
@@ -114,12 +114,12 @@ def _hashes(words: np.ndarray) -> np.ndarray:
     return pd.util.hash_array(words.astype(object), categorize=False) if len(words) else np.zeros(0, np.uint64)
 
 
-def _slots(lang: str, parts: list[np.ndarray]) -> np.ndarray:
-    """The places of phrases in a bitmap, from the hashes of their words in order."""
+def _keys(lang: str, parts: list[np.ndarray]) -> np.ndarray:
+    """The hashes of phrases, from those of their words in order."""
     found = np.full(len(parts[0]), _hashes(np.array([lang]))[0])
     for one in parts:
         found = mix(found * np.uint64(0x9E3779B97F4A7C15) + one)
-    return slots_of(found)
+    return found
 
 
 def _bitmap(phrases: DataFrame):
@@ -129,48 +129,68 @@ def _bitmap(phrases: DataFrame):
         for batch in batches:
             for lang, rows in batch.to_pandas().groupby("lang"):
                 parts = zip(*(phrase.split(" ") for phrase in rows["phrase"]))
-                yield pa.RecordBatch.from_arrays([pa.array(_slots(lang, [_hashes(np.array(p, object)) for p in parts]))], names=["slot"])
+                yield pa.RecordBatch.from_arrays([pa.array(slots_of(_keys(lang, [_hashes(np.array(p, object)) for p in parts])))], names=["slot"])
 
     return broadcast_bitmap(phrases.select("lang", "phrase").mapInArrow(placed, "slot long"))
 
 
-def _phrases(index: DataFrame, length: int, frequent=None) -> DataFrame:
-    """Rows (lang, phrase, f) of each shard: its words for ``length`` 1, pairs of frequent words for 2,
-    and for 3 all phrases of three and four words made of frequent pairs."""
+def _words(index: DataFrame) -> DataFrame:
+    """Rows (lang, phrase, f) for the words of each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(len(batch)):
-                lang = batch.column("lang")[k].as_py()
-                words = np.array(batch.column("words")[k].as_py().split(" "), object)
-                last = np.frombuffer(batch.column("last")[k].as_buffer(), "<i4")
-                if length == 1:
-                    sizes = np.bincount(last, minlength=len(words))[1:]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(sizes), pa.string()), pa.array(words[1:], pa.string()), pa.array(sizes)], schema=_PHRASES)
-                    continue
-                own = ShardIndex(words, last)
-                hashed = _hashes(words)
-
-                def known(*parts: np.ndarray) -> np.ndarray:
-                    return is_set(frequent, _slots(lang, list(parts)))
-
-                pairs = own.extended(own.first)
-                if length == 2:
-                    single = known(hashed)
-                    single[0] = False
-                    yield from own.counted(lang, pairs, single[own.first] & single[own.first[own.step]], 2)
-                    continue
-                heads = np.flatnonzero(np.diff(pairs, prepend=-1))
-                a, b = own.first[heads], own.first[own.step[heads]]
-                good = (known(hashed[a], hashed[b]) & (a != 0) & (b != 0))[pairs]
-                triples = own.extended(pairs)
-                good_triples = good & good[own.step]
-                yield from own.counted(lang, triples, good_triples, 3)
-                yield from own.counted(lang, own.extended(triples), good & good_triples[own.step], 4)
+            for lang, words, last in zip(*(batch.column(c) for c in ("lang", "words", "last"))):
+                words = words.as_py().split(" ")
+                sizes = np.bincount(np.frombuffer(last.as_buffer(), "<i4"), minlength=len(words))[1:]
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(sizes), pa.string()), pa.array(words[1:], pa.string()), pa.array(sizes)], schema=_PHRASES)
 
     return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL)
 
 
+def _phrases(index: DataFrame, frequent: Broadcast, longer: bool, likely: Broadcast | None = None) -> DataFrame:
+    """The phrases of each shard: pairs of ``frequent`` words, or with ``longer`` all of three and four words made of ``frequent`` pairs.
+
+    The rows are (key, f) with a hash of the phrase, or with ``likely`` (lang, phrase, f) for the phrases whose hash is set there.
+    """
+
+    def chosen(own: ShardIndex, known) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Lengths, with the intervals of that length and the rows of those that are wanted."""
+        pairs = own.extended(own.first)
+        if not longer:
+            single = known(np.arange(len(own.words)))
+            single[0] = False
+            yield 2, pairs, single[own.first] & single[own.first[own.step]]
+            return
+        heads = np.flatnonzero(np.diff(pairs, prepend=-1))
+        a, b = own.first[heads], own.first[own.step[heads]]
+        good = (known(a, b) & (a != 0) & (b != 0))[pairs]
+        triples = own.extended(pairs)
+        good_triples = good & good[own.step]
+        yield 3, triples, good_triples
+        yield 4, own.extended(triples), good & good_triples[own.step]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words, last in zip(*(batch.column(c) for c in ("lang", "words", "last"))):
+                lang, words = lang.as_py(), np.array(words.as_py().split(" "), object)
+                own, hashed, texts = ShardIndex(words, np.frombuffer(last.as_buffer(), "<i4")), _hashes(words), pa.array(words, pa.string())
+
+                def keys(*ids: np.ndarray) -> np.ndarray:
+                    return _keys(lang, [hashed[one] for one in ids])
+
+                for length, intervals, wanted in chosen(own, lambda *ids: is_set(frequent, slots_of(keys(*ids)))):
+                    for ids, sizes in own.counted(intervals, wanted, length):
+                        found = keys(*ids)
+                        if likely is None:
+                            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(sizes)], names=["key", "f"])
+                            continue
+                        kept = np.flatnonzero(is_set(likely, slots_of(found)))
+                        phrases = pc.binary_join_element_wise(*(pc.take(texts, pa.array(one[kept])) for one in ids), " ")
+                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(kept), pa.string()), phrases, pa.array(sizes[kept])], schema=_PHRASES)
+
+    return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL if likely else "key long, f long")
+
+
 def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
     """Stored tables: (lang, phrase, f, length) with every phrase of one to four words that occurs at least
     ``least`` times in its language, and (lang, n) with the words of each language.
@@ -186,9 +206,15 @@ def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text
         found = rows.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
         return staged(found.withColumn("length", F.size(F.split("phrase", " "))), label)
 
-    single = summed(_phrases(index, 1), "words")
-    pairs = summed(_phrases(index, 2, _bitmap(single)), "word-pairs")
-    longer = summed(_phrases(index, 3, _bitmap(pairs)), "phrases")
+    def frequent(parts: Broadcast, longer: bool, label: str) -> DataFrame:
+        """Hashes are summed first, so that only phrases with a frequent hash travel as text."""
+        keys = _phrases(index, parts, longer).repartition("key").groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
+        likely = broadcast_bitmap(keys.select(F.shiftrightunsigned("key", 64 - BITS).alias("slot")))
+        return summed(_phrases(index, parts, longer, likely), label)
+
+    single = summed(_words(index), "words")
+    pairs = frequent(_bitmap(single), False, "word-pairs")
+    longer = frequent(_bitmap(pairs), True, "phrases")
     return single.union(pairs).union(longer), index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 
