@@ -6,9 +6,10 @@ Parquet tables, ``<prefix>_otel_spans``, ``_otel_logs``, ``_otel_metrics`` and
 
 Deletes rewrite only the day partitions that hold affected rows: survivors of those days
 are staged in a table of their own, written back with a dynamic partition overwrite, and
-days left without rows are dropped with ``ALTER TABLE ... DROP PARTITION``. Each step
-reads the table as it is, so a rerun after a failure part-way finishes the job and a
-rerun after success deletes nothing.
+days left without rows are dropped with ``ALTER TABLE ... DROP PARTITION``. A staged table is
+marked once it is complete. If a run fails while it writes the days back, the next append, delete or
+clean-up of the table first completes that step, so no row is lost. A rerun after success
+deletes nothing.
 """
 
 from __future__ import annotations
@@ -99,6 +100,7 @@ def drop_location(spark: SparkSession, loc: TraceLocation) -> None:
 def append(spark: SparkSession, df: DataFrame, loc: TraceLocation, table: str = "otel_spans") -> None:
     """Append rows to a location's table, creating schema and tables on first write."""
     ensure_location(spark, loc)
+    finish_replacements(spark, loc.table(table))
     schema = _TABLE_SCHEMAS[table]
     df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(
         loc.table(table)
@@ -111,6 +113,18 @@ def span_append(spark: SparkSession, spans: DataFrame, loc: TraceLocation) -> Da
     return spark.table(loc.table("otel_spans"))
 
 
+def span_scan(spark: SparkSession, loc: TraceLocation) -> DataFrame:
+    """The spans of a location, found through the catalog. Status is a struct (code, message), also where
+    the table keeps it as the flat columns ``status_code`` and ``status_message``."""
+    from tracelake.operators.reports import normalised_status_code
+
+    spans = spark.table(loc.table("otel_spans"))
+    if "status" in spans.columns:
+        return spans
+    status = F.struct(normalised_status_code(F.col("status_code")).alias("code"), F.col("status_message").alias("message"))
+    return spans.withColumn("status", status).drop("status_code", "status_message")
+
+
 def copy_into_location(spark: SparkSession, tables: dict[str, DataFrame], loc: TraceLocation) -> None:
     """Load whole tables into a location (used to stage a store before maintenance)."""
     ensure_location(spark, loc)
@@ -128,6 +142,7 @@ def rewrite_partitions(spark: SparkSession, table: str, flag) -> tuple[int, int]
     (it may join other tables). Only days holding rows to delete are rewritten; days left
     empty are dropped. Returns (rows_before, rows_deleted).
     """
+    finish_replacements(spark, table)
     current = spark.table(table)
     cols = current.columns
     before = current.count()
@@ -136,26 +151,58 @@ def rewrite_partitions(spark: SparkSession, table: str, flag) -> tuple[int, int]
     affected_days = [r["day"] for r in flagged.where("_gone").select("day").distinct().collect()]
     if not affected_days:
         return before, 0
-    schema_part = table.rsplit(".", 1)[0]
-    staged_name = f"{schema_part}.`_staged_{uuid.uuid4().hex[:12]}`"
-    survivors = flagged.where(F.col("day").isin(affected_days) & ~F.col("_gone")).select(*cols)
-    survivors.write.format("parquet").partitionBy("day").saveAsTable(staged_name)
+    replace_days(spark, table, flagged.where(F.col("day").isin(affected_days) & ~F.col("_gone")).select(*cols), affected_days)
+    after = spark.table(table).count()
+    return before, before - after
+
+
+def _staged_tables(table: str) -> str:
+    return table.rstrip("`") + "_replacing_"
+
+
+def _write_days(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Replace the days that ``rows`` has; other days stay."""
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark.catalog.refreshTable(table)
+
+
+def replace_days(spark: SparkSession, table: str, rows: DataFrame, days: list) -> None:
+    """Replace the partitions ``days`` of a catalog table by ``rows``, which may be read from that table.
+
+    The rows are stored beside the table first, and marked as complete. After a failure from then on,
+    ``finish_replacements`` completes the step; after one before, the table is unchanged.
+    """
+    staged_name = f"{_staged_tables(table)}{uuid.uuid4().hex[:12]}`"
+    rows.write.format("parquet").partitionBy("day").saveAsTable(staged_name)
     staged = spark.table(staged_name)
     kept_days = {r["day"] for r in staged.select("day").distinct().collect()}
+    spark.sql(f"ALTER TABLE {staged_name} SET TBLPROPERTIES ('replacement' = 'complete')")
     if kept_days:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.select(*cols).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    for day in affected_days:
+        _write_days(spark, staged.select(*spark.table(table).columns), table)
+    for day in days:
         if day not in kept_days:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = DATE'{day.isoformat()}')")
     spark.sql(f"DROP TABLE IF EXISTS {staged_name}")
     spark.catalog.refreshTable(table)
-    after = spark.table(table).count()
-    return before, before - after
+
+
+def finish_replacements(spark: SparkSession, table: str) -> None:
+    """Complete what a failed run of ``replace_days`` left half done on ``table``.
+
+    The staged table of that run is marked as applied and kept.
+    """
+    schema, start = _staged_tables(table).rsplit(".", 1)
+    for found in spark.sql(f"SHOW TABLES IN {schema} LIKE '{start.strip('`')}*'").collect():
+        staged_name = f"{schema}.`{found['tableName']}`"
+        marks = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {staged_name}").collect()}
+        if marks.get("replacement") == "complete":
+            _write_days(spark, spark.table(staged_name).select(*spark.table(table).columns), table)
+            spark.sql(f"ALTER TABLE {staged_name} SET TBLPROPERTIES ('replacement' = 'applied')")
 
 
 REPORT_SCHEMA = "table_name string, rows_before bigint, rows_deleted bigint, rows_after bigint"
