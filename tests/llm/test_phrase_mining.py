@@ -80,3 +80,20 @@ def test_intervals_of_the_index_count_phrases():
         intervals = index.extended(intervals)
         rows = [(*ids, n) for parts, sizes in index.counted(intervals, wanted, length, 7) for *ids, n in zip(*parts, sizes)]
         assert {tuple(map(int, r[:-1])): r[-1] for r in rows} == Counter(tuple(ring[k : k + length]) for k in range(len(ids)))
+
+
+def test_counts_are_summed_whatever_the_size_of_the_buffer():
+    rng = np.random.default_rng(1)
+    parts = [(rng.integers(0, 50, n).astype(np.uint64), rng.integers(1, 9, n)) for n in (0, 7, 40, 0, 33, 40)]
+    expected = Counter()
+    for keys, numbers in parts:
+        for key, number in zip(keys.tolist(), numbers.tolist()):
+            expected[key] += number
+    for at_once in (40, 64, 1000):
+        found = Counter()
+        for keys, numbers in phrase_mining._combined(iter(parts), at_once, rows=9):
+            assert len(keys) == len(numbers) <= 9
+            for key, number in zip(keys.tolist(), numbers.tolist()):
+                found[key] += number
+        assert found == expected
+    assert list(phrase_mining._combined(iter([]))) == []

@@ -34,6 +34,8 @@ _BREAK = b"\xff"  # never part of a text in UTF-8
 _FOLD = bytes.maketrans(_UPPER + _MARKS + b"\t", _UPPER.lower() + _BREAK * len(_MARKS) + b" ")
 _PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
 _PHRASES_SQL = "lang string, phrase string, f long"
+#: Hashes are summed by so many of their highest bits. A clash lets a rare phrase through to the exact count.
+KEY_BITS = 40
 _INDEX_SQL = "lang string, n_words long, words string, last binary"
 
 
@@ -147,6 +149,30 @@ def _words(index: DataFrame) -> DataFrame:
     return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL)
 
 
+def _combined(counts: Iterator[tuple[np.ndarray, np.ndarray]], at_once: int = 1 << 20, rows: int = 100_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``counts`` (keys, numbers) with equal keys summed over up to ``at_once`` of them, in order of the keys.
+
+    They are copied into one buffer, since many small arrays kept between large ones would scatter the memory.
+    """
+    held_keys, held_numbers, size = np.empty(at_once, np.uint64), np.empty(at_once, np.int64), 0
+
+    def summed() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        order = np.argsort(held_keys[:size])
+        keys, numbers = held_keys[order], held_numbers[order]
+        starts = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+        keys, numbers = keys[starts], np.add.reduceat(numbers, starts) if size else numbers
+        for k in range(0, len(keys), rows):
+            yield keys[k : k + rows], numbers[k : k + rows]
+
+    for keys, numbers in counts:
+        if size + len(keys) > at_once:
+            yield from summed()
+            size = 0
+        held_keys[size : size + len(keys)], held_numbers[size : size + len(keys)] = keys, numbers
+        size += len(keys)
+    yield from summed()
+
+
 def _phrases(index: DataFrame, frequent: Broadcast, longer: bool, likely: Broadcast | None = None) -> DataFrame:
     """The phrases of each shard: pairs of ``frequent`` words, or with ``longer`` all of three and four words made of ``frequent`` pairs.
 
@@ -169,7 +195,8 @@ def _phrases(index: DataFrame, frequent: Broadcast, longer: bool, likely: Broadc
         yield 3, triples, good_triples
         yield 4, own.extended(triples), good & good_triples[own.step]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """Language, vocabulary, word ids, hashes and counts of the wanted phrases, some at a time."""
         for batch in batches:
             for lang, words, last in zip(*(batch.column(c) for c in ("lang", "words", "last"))):
                 lang, words = lang.as_py(), np.array(words.as_py().split(" "), object)
@@ -180,15 +207,19 @@ def _phrases(index: DataFrame, frequent: Broadcast, longer: bool, likely: Broadc
 
                 for length, intervals, wanted in chosen(own, lambda *ids: is_set(frequent, slots_of(keys(*ids)))):
                     for ids, sizes in own.counted(intervals, wanted, length):
-                        found = keys(*ids)
-                        if likely is None:
-                            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(sizes)], names=["key", "f"])
-                            continue
-                        kept = np.flatnonzero(is_set(likely, slots_of(found)))
-                        phrases = pc.binary_join_element_wise(*(pc.take(texts, pa.array(one[kept])) for one in ids), " ")
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(kept), pa.string()), phrases, pa.array(sizes[kept])], schema=_PHRASES)
+                        yield lang, texts, ids, keys(*ids), sizes
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, sizes in _combined((keys >> np.uint64(64 - KEY_BITS), sizes) for _, _, _, keys, sizes in found(batches)):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sizes)], names=["key", "f"])
+
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, texts, ids, keys, sizes in found(batches):
+            kept = np.flatnonzero(is_set(likely, slots_of(keys)))
+            joined = pc.binary_join_element_wise(*(pc.take(texts, pa.array(one[kept])) for one in ids), " ")
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(kept), pa.string()), joined, pa.array(sizes[kept])], schema=_PHRASES)
 
-    return index.select("lang", "words", "last").mapInArrow(run, _PHRASES_SQL if likely else "key long, f long")
+    return index.select("lang", "words", "last").mapInArrow(*((phrases, _PHRASES_SQL) if likely else (hashes, "key long, f long")))
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text_col: str = "text", shard_bytes: int = 1 << 21) -> tuple[DataFrame, DataFrame]:
@@ -209,7 +240,7 @@ def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text
     def frequent(parts: Broadcast, longer: bool, label: str) -> DataFrame:
         """Hashes are summed first, so that only phrases with a frequent hash travel as text."""
         keys = _phrases(index, parts, longer).repartition("key").groupBy("key").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-        likely = broadcast_bitmap(keys.select(F.shiftrightunsigned("key", 64 - BITS).alias("slot")))
+        likely = broadcast_bitmap(keys.select(F.shiftrightunsigned("key", KEY_BITS - BITS).alias("slot")))
         return summed(_phrases(index, parts, longer, likely), label)
 
     single = summed(_words(index), "words")
