@@ -395,7 +395,10 @@ def collector_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_route(spark: SparkSession, root: str) -> DataFrame:
-    return collector.signal_route(collector.decode_batches(_store(spark, root).telemetry_batches))
+    """Route all batches to the four tables of a new store, and count what each table got by day."""
+    out = scratch_path(spark, "routed")
+    collector.ingest_batches(spark, _store(spark, root).telemetry_batches, out)
+    return collector.signal_route(spark, out)
 
 
 def batch_reject_summary(spark: SparkSession, root: str) -> DataFrame:
