@@ -210,6 +210,25 @@ def test_wrapped_licences(documents, sentence):
     assert found == [(0, 2, "GPL"), (1, 0, "ISC"), (2, 0, "MIT"), (2, 1, "BSD")]
 
 
+def test_licence_tags_and_talk_of_licences(documents, sentence):
+    """Tags name their family, also in comments; ordinary talk of licences stays unknown."""
+    talk = [f"The {sentence(2)} council renewed the licence of the {sentence(3)} after {sentence(4)}" for _ in range(60)]
+    tags = {"// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-3.0-or-later": "GPL"}
+    texts = [*(f"{tag}\n{sentence(9)}" for tag in tags), *talk, *(sentence(40) for _ in range(60))]
+    found = {r.doc_id: (r.paragraph, r.family) for r in licences.notices(documents(texts)).collect()}
+    assert found == {k: (0, family) for k, family in enumerate([*tags.values(), *["unknown"] * len(talk)])}
+
+
+def test_a_very_long_text_of_telling_lines(documents, sentence):
+    """Each line of 100,000 is judged; the wrapped and the one-line notices among them are found."""
+    lines = [f"copyright {k} by the authors" for k in range(100_000)]
+    lines[500] = "Released under the MIT License."
+    lines[700:702] = ["Permission to use, copy, modify, and/or distribute this software for any", "purpose with or without fee is hereby granted, provided that the above"]
+    found = licences.notices(documents(["\n".join(lines), *(sentence(40) for _ in range(40))]))
+    assert {r.paragraph: r.family for r in found.where("family != 'unknown'").collect()} == {500: "MIT", 700: "ISC"}
+    assert found.count() == len(lines) - 1
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
