@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables, and returns the documents that it keeps, with the columns of ``documents``. The last one returns
 token ids. Between stages the documents are written as Parquet, so a stage
 can be run again by itself.
+
+Null texts count as empty ones where a stage judges them, and stay null. The classifier
+scores them like any text; line dedup and the benchmark check find nothing in them.
 """
 
 from __future__ import annotations
@@ -30,9 +33,17 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    others = cut(ngram_join.near_duplicates(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id"))
-    return docs.join(few_or_shuffled(others), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Of rows that repeat both id and text one stays. Documents without an id or without words stay.
+    """
+    others = cut(ngram_join.near_duplicates(docs, words=5, percent=80).where("doc_id != component_id").select("doc_id").distinct())
+    kept = docs.join(few_or_shuffled(others), "doc_id", "left_anti").select(*docs.columns)
+    repeated = cut(kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    repeated = few_or_shuffled(repeated)
+    return kept.join(repeated, "doc_id", "left_anti").union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
