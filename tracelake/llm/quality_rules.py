@@ -4,7 +4,7 @@ The counts per document are column expressions over its word and line arrays. Do
 that fail the base rules are then counted per host. The raw failure rate of a host with few
 documents says little, so it is drawn towards the rate of all hosts by a beta prior whose
 two parameters are estimated from the spread between hosts. A host whose
-drawn rate is too high loses its other documents as well.
+drawn rate is too high by itself, or far above that of all hosts, loses its other documents as well.
 """
 
 from __future__ import annotations
@@ -76,17 +76,19 @@ def host_rates(judged: DataFrame) -> DataFrame:
     return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
 
 
-def judged_documents(docs: DataFrame, min_words: int = 10, most_repeated: int = 20, most_failed: float = 0.5, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Rows (id, counts, base_failed, host_rate, kept), one per document.
+def judged_documents(docs: DataFrame, min_words: int = 10, most_repeated: int = 20, most_failed: float = 0.5, most_times: float = 3.0, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
+    """Rows (id, counts, base_failed, kept, host_rate), one per document.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``most_repeated`` percent of
     them in repeated five-word windows. ``kept`` is false for those, and for all documents of a
-    host whose drawn failure rate exceeds ``most_failed``. A document without a
+    host whose drawn failure rate exceeds ``most_failed``, or ``most_times`` the failure rate of all
+    documents that have a host. Where hosts are alike, no host is dropped. A document without a
     host is judged by itself; its host_rate is null. Repeated ids give a row each, and other
     columns are ignored.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     judged = staged(text_counts(docs, id_col, text_col, host_col).withColumn("base_failed", failed), "text-counts")
+    overall = judged.where("host is not null").agg(F.avg(F.col("base_failed").cast("int"))).first()[0] or 0.0
     rates = host_rates(judged).select("host", F.col("rate").alias("host_rate"))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("host_rate") <= most_failed, F.lit(True))
-    return judged.join(rates, "host", "left").select(*(c for c in judged.columns if c != "host"), "host_rate", kept.alias("kept"))
+    kept = ~F.col("base_failed") & F.coalesce(F.col("host_rate") <= min(most_failed, most_times * overall), F.lit(True))
+    return judged.join(rates, "host", "left").select(*(c for c in judged.columns if c != "host"), kept.alias("kept"), "host_rate")
