@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tracelake.llm.bitmaps import BITS, broadcast_bitmap, is_set, slots_of
 from tracelake.llm.shingles import mix
-from tracelake.llm.staging import staged
+from tracelake.llm.staging import small_batches, staged
 
 _UPPER, _MARKS = bytes(range(65, 91)), b".,;:!?\n\x0b\x0c\r"
 _BREAK = b"\xff"  # never part of a text in UTF-8
@@ -242,9 +242,10 @@ def phrase_counts(docs: DataFrame, least: int = 30, lang_col: str = "lang", text
         likely = broadcast_bitmap(keys.select(F.shiftrightunsigned("key", KEY_BITS - BITS).alias("slot")))
         return summed(_phrases(index, parts, longer, likely), label)
 
-    single = summed(_words(index), "words")
-    pairs = frequent(_bitmap(single), False, "word-pairs")
-    longer = frequent(_bitmap(pairs), True, "phrases")
+    with small_batches(docs.sparkSession):
+        single = summed(_words(index), "words")
+        pairs = frequent(_bitmap(single), False, "word-pairs")
+        longer = frequent(_bitmap(pairs), True, "phrases")
     return single.union(pairs).union(longer), index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelake.session import scratch_path
@@ -19,6 +22,18 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_bytes: int = 1 << 23) -> Iterator[None]:
+    """What runs inside hands rows to Python in batches of about ``most_bytes``, for rows that are megabytes long."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, most_bytes)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """``staged`` for a narrow table inside an iteration. Unlike a checkpoint, which runs the last
     step twice, it runs each step once, and tasks that have no rows leave no file to read."""
