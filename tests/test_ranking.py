@@ -6,7 +6,7 @@ import math
 import random
 import re
 
-from tracelake.operators import rag
+from tracelake.operators import rag, ranking
 from tracelake.operators.ranking import ranked_retrieve
 
 KB = "pos long, entry_id string, text string"
@@ -57,3 +57,16 @@ def test_the_agent_takes_any_retriever(spark, tmp_path):
         run = rag.answer_questions(spark, asked, kb, rag.ContextEchoModel, f"run-{name}", str(tmp_path / name), retrieve=retrieve)
         hits[name] = run.first().hit_ids
     assert hits == {"words": ["first", "second"], "ranks": ["second", "third"]}
+
+
+def test_only_the_best_of_each_block_leave_it(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK", 8)
+    kb = [(k, f"E{k}", "fish " * (k % 7 + 1) + "pond " * (k % 3)) for k in range(60)]
+    questions = ["fish", "pond", "fish in a pond", "a door"] + [f"fish {k}" for k in range(20)]
+    entries = spark.createDataFrame(kb, KB)
+    asked = spark.createDataFrame(list(enumerate(questions)), "question_id long, question string")
+    sets = asked.select(ranking.words("question").alias("words")).distinct()
+    assert ranking.best_entries(sets, ranking.word_index(entries), 2).groupBy("words").count().where("count > 2 * 8").isEmpty()
+    found = ranked_retrieve(asked, entries, k=2).collect()
+    for k, question in enumerate(questions):
+        assert sorted((r.rank, r.pos) for r in found if r.question_id == k) == [r[:2] for r in plain(question, kb, 2)]
