@@ -25,6 +25,8 @@ from tracelake.operators.evaluation import parsed_hits
 from tracelake.session import cut_lineage
 
 GRAM = 3
+# Questions under one word that a task compares with the others under it.
+PART = 1000
 DEFAULT_INSTRUCTION = (
     "Answer the user's question using only the context provided. "
     "If the context does not cover the question, say you do not know."
@@ -487,7 +489,9 @@ def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8, min_w
     Exact all-pairs similarity join by prefix filtering: words are ordered by global
     frequency (rarest first) and each set is indexed under its first
     |s| - ceil(t |s|) + 1 words; any pair reaching the threshold shares one of them, so
-    candidates are complete, and each candidate's exact similarity is then computed.
+    candidates are complete. A pair is judged where it meets under its rarest common word and nowhere else, so
+    candidates are never stored. Most are told apart by a 64-bit mask of their words; the others by their exact
+    similarity. Frequent words are dealt out in parts.
     """
     from tracelake.functions.text import WORD_PATTERN, normalise_question
 
@@ -499,24 +503,34 @@ def near_duplicate_questions(questions: DataFrame, threshold: float = 0.8, min_w
         .select("q", F.array_distinct(F.regexp_extract_all("q", F.lit(WORD_PATTERN), 0)).alias("w"))
         .where(F.size("w") >= min_words)
     )
-    freq = items.select(F.explode("w").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_f"))
-    exploded = items.select("q", "w", F.explode("w").alias("word")).join(freq, "word")
-    ranked = exploded.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("q").orderBy("_f", "word"))
+    exploded = items.select("q", F.explode("w").alias("word"))
+    freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("f"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64("word"), F.lit(64)).cast("int"))
+    sets = cut_lineage(
+        exploded.join(freq, "word").groupBy("q").agg(F.sort_array(F.collect_list(F.struct("f", "word"))).alias("w"), F.bit_or(bit).alias("mask"))
     )
     n = F.size("w")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    prefixes = ranked.where(F.col("_r") <= prefix_len).select("word", "q", "w")
-    a = prefixes.select("word", F.col("q").alias("question_a"), F.col("w").alias("wa"))
-    b = prefixes.select("word", F.col("q").alias("question_b"), F.col("w").alias("wb"))
-    cand = (
-        a.join(b, "word")
-        .where(F.col("question_a") < F.col("question_b"))
-        .where(F.least(F.size("wa"), F.size("wb")) >= F.lit(threshold) * F.greatest(F.size("wa"), F.size("wb")))
-        .select("question_a", "question_b", "wa", "wb")
-        .dropDuplicates(["question_a", "question_b"])
+    prefix = F.slice("w", F.lit(1), (n - F.ceil(F.lit(threshold) * n - 1e-9) + 1).cast("int"))
+    under = sets.select("q", F.transform("w", lambda x: x["word"]).alias("w"), "mask", F.explode(prefix).alias("at"))
+    under = under.select("q", "w", "mask", F.col("at.word").alias("word"), F.floor(F.col("at.f") / PART).alias("parts"))
+    tasks = int(questions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("q"), F.col("parts") + 1)
+    a = under.select("word", part.alias("part"), F.col("q").alias("question_a"), F.col("w").alias("wa"), F.col("mask").alias("ma"))
+    b = under.select(
+        "word", F.explode(F.sequence(F.lit(0).cast("bigint"), "parts")).alias("part"), F.col("q").alias("question_b"), F.col("w").alias("wb"), F.col("mask").alias("mb")
     )
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size("wa") + F.size("wb") - inter
-    j = cand.select("question_a", "question_b", (inter / union).alias("jaccard"))
-    return j.where(F.col("jaccard") >= threshold)
+    both = F.size("wa") + F.size("wb")
+    near = (
+        (F.col("question_a") < F.col("question_b"))
+        & (F.least(F.size("wa"), F.size("wb")) >= F.lit(threshold) * F.greatest(F.size("wa"), F.size("wb")) - 1e-9)
+        # each bit that differs stands for at least one word that only one of the two has
+        & (F.bit_count(F.col("ma").bitwiseXOR(F.col("mb"))) <= both * ((1 - threshold) / (1 + threshold)) + 1e-9)
+    )
+    # small tables, but much work: the number of tasks does not follow the size
+    met = a.repartition(tasks, "word", "part").join(b.repartition(tasks, "word", "part"), ["word", "part"])
+    # words are compared in the same expression, as Spark may otherwise do that before the cheap tests
+    common = met.select("question_a", "question_b", "word", both.alias("both"), F.when(near, F.array_intersect("wa", "wb")).alias("common"))
+    shared = F.size("common")
+    return common.where(F.col("common")[0] == F.col("word")).select(
+        "question_a", "question_b", (shared / (F.col("both") - shared)).alias("jaccard")
+    ).where(F.col("jaccard") >= threshold)
