@@ -1,9 +1,11 @@
 """Retrieval-augmented answering over tables of questions.
 
 ``keyword_retrieve`` is an exact substring theta-join without a nested loop over
-questions x entries: each knowledge entry is indexed by its distinct character grams of
-length 1 to 3, each distinct query token probes the index with its first (up to) three
-characters, and candidates are verified with ``contains``. Each token keeps only its
+questions x entries. A query token holds no white space, so an entry contains it exactly if
+one of the entry's words (runs without white space) does. Tokens are therefore matched with
+the distinct words of the knowledge base: each word is indexed by its character grams of
+length 1 to 3, each distinct token probes the index with its first (up to) three
+characters, and candidates are verified with ``contains``. Words and tokens keep only their
 first ``k`` entries (a per-group limit planned as ``WindowGroupLimit``), which is still
 exact because a question's first ``k`` hits are among the union of its tokens' first
 ``k``. Model calls run in ``mapInPandas`` with one client per partition, paced to a rate
@@ -33,10 +35,15 @@ DEFAULT_INSTRUCTION = (
 )
 
 
+def _without_space(c: Column) -> Column:
+    """The runs of a string between Unicode white space."""
+    return F.filter(F.split(c, r"(?U)\s+"), lambda t: F.length(t) > 0)
+
+
 def query_tokens(text: str | Column) -> Column:
     """Lowercased query split on runs of Unicode white space, empty tokens dropped."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(F.lower(c), r"(?U)\s+"), lambda t: F.length(t) > 0)
+    return _without_space(F.lower(c))
 
 
 def _grams(c: Column) -> Column:
@@ -61,44 +68,37 @@ def keyword_retrieve(
     """For each query row, the first ``k`` entries (smallest ``pos``) whose lowercased
     text or stored entry_id contains some query token, ranked 1..k; one fallback row
     when nothing matches. Returns ``key``, rank, pos, entry_id, text."""
-    q = queries.select(key, query_tokens(text).alias("_tokens"))
-    toks = q.select(key, F.explode("_tokens").alias("token")).distinct()
-    distinct_tokens = toks.select("token").distinct().withColumn(
-        "gram", F.substring("token", 1, GRAM)
-    )
-    entries = kb.select("pos", "entry_id", F.col("text"), F.lower("text").alias("_low"))
-    index = entries.select(
-        "pos",
-        "entry_id",
-        F.explode(F.array_distinct(F.concat(_grams(F.col("_low")), _grams(F.col("entry_id"))))).alias("gram"),
+    asked = queries.select(key, F.explode_outer(F.array_distinct(query_tokens(text))).alias("token"))
+    first = _first_entries(asked.where("token is not null").select("token").distinct(), kb, k)
+    together = F.array_distinct(F.flatten(F.collect_list("entries")))
+    found = (
+        asked.join(first, "token", "left").groupBy(key).agg(F.slice(F.array_sort(together), 1, k).alias("_pos"))
+        .select(key, F.posexplode_outer("_pos").alias("_at", "pos"))
     )
-    matched = (
-        distinct_tokens.join(index, "gram")
-        .join(entries.select("pos", "_low"), "pos")
-        .where(F.col("_low").contains(F.col("token")) | F.col("entry_id").contains(F.col("token")))
-        .select("token", "pos", "entry_id")
-        .distinct()
-    )
-    per_token = matched.withColumn(
-        "_r", F.row_number().over(Window.partitionBy("token").orderBy("pos"))
-    ).where(F.col("_r") <= k)
-    hits = (
-        toks.join(per_token.select("token", "pos", "entry_id"), "token")
-        .select(key, "pos", "entry_id")
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("pos")).cast("int"))
-        .where(F.col("rank") <= k)
-        .join(entries.select("pos", "text"), "pos")
-        .select(key, "rank", "pos", "entry_id", "text")
-    )
-    missing = queries.select(key).join(hits.select(key).distinct(), key, "left_anti").select(
+    served = kb.join(first.select(F.explode("entries").alias("pos")).distinct(), "pos", "left_semi").select("pos", "entry_id", "text")
+    missing = F.col("pos").isNull()
+    return found.join(served, "pos", "left").select(
         key,
-        F.lit(1).cast("int").alias("rank"),
-        F.lit(None).cast("bigint").alias("pos"),
-        F.lit(schemas.FALLBACK_ID).alias("entry_id"),
-        F.lit(schemas.FALLBACK_TEXT).alias("text"),
+        (F.coalesce("_at", F.lit(0)) + 1).cast("int").alias("rank"),
+        "pos",
+        F.when(missing, schemas.FALLBACK_ID).otherwise(F.col("entry_id")).alias("entry_id"),
+        F.when(missing, schemas.FALLBACK_TEXT).otherwise(F.col("text")).alias("text"),
     )
-    return hits.unionByName(missing)
+
+
+def _first_entries(tokens: DataFrame, kb: DataFrame, k: int) -> DataFrame:
+    """Rows (token, entries): the ``k`` smallest ``pos`` of the entries that contain each token; tokens in no entry are left out."""
+
+    def first_k(rows: DataFrame, by: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(by).orderBy("pos"))
+        return rows.distinct().withColumn("_r", rank).where(F.col("_r") <= k).groupBy(by).agg(F.collect_list("pos").alias("entries"))
+
+    empty = F.array().cast("array<string>")
+    held = F.concat(F.coalesce(query_tokens("text"), empty), F.coalesce(_without_space(F.col("entry_id")), empty))
+    words = first_k(kb.select("pos", F.explode(F.array_distinct(held)).alias("word")), "word")
+    index = words.select("word", "entries", F.explode(_grams(F.col("word"))).alias("gram"))
+    matched = tokens.withColumn("gram", F.substring("token", 1, GRAM)).join(index, "gram").where(F.col("word").contains(F.col("token")))
+    return first_k(matched.select("token", F.explode("entries").alias("pos")), "token")
 
 
 def distinct_questions(questions: DataFrame) -> DataFrame:
