@@ -95,3 +95,18 @@ def test_a_stop_between_a_root_and_its_retrieval_changes_no_verdict(spark):
         verdicts.append(sorted((r.name, r.value) for r in rows))
     assert verdicts[0] == verdicts[1]
     assert ("grounded_in_context", True) in verdicts[0] and len(verdicts[0]) == 3
+
+
+def test_a_very_large_trace_is_merged_where_it_is_read(spark, tmp_path, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "'large' as trace_id", "cast(id div 2 as string) as span_id", "if(id = 7, null, 'p') as parent_span_id",
+        "timestamp_seconds(1772000000 + id * 10) as ingest_time",
+    )
+    rows.repartition(4).write.parquet(f"{tmp_path}/in")
+    settings, sessions = [], sj.trace_sessions
+    monkeypatch.setattr(sj, "trace_sessions", lambda *args: settings.append(spark.conf.get(sj.MERGE_WHERE_READ)) or sessions(*args))
+    late = rows.limit(1).selectExpr("'end' as trace_id", "span_id", "parent_span_id", "ingest_time + INTERVAL 30 DAYS as ingest_time")
+    late.write.mode("append").parquet(f"{tmp_path}/in")
+    found = sj.stream_trace_assembly(spark, spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/in"), f"{tmp_path}/out", f"{tmp_path}/at")
+    assert [(r.trace_id, r.rows, r.spans, r.has_root, r.first) for r in found.collect()] == [("large", 20_000, 10_000, True, True)]
+    assert settings == ["true"] and spark.conf.get(sj.MERGE_WHERE_READ) == "false"
