@@ -24,6 +24,7 @@ from tracelake.operators.evaluation import human_verdicts
 from tracelake.operators.relational import latest_spans
 from tracelake.operators.reports import sample_hash
 from tracelake.operators.traces import traces_with_root
+from tracelake.session import cut_lineage
 
 TEST_FRACTION = 0.2
 
@@ -84,7 +85,7 @@ def feedback_predictor(
         .when(F.col("h") < TEST_FRACTION, F.lit("test"))
         .otherwise(F.lit("train"))
     )
-    data = data.withColumn("split", split)
+    data = cut_lineage(data.withColumn("split", split))  # every step below reads it; the spans are read once
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
