@@ -48,3 +48,14 @@ def test_latest_rows_null_lowest(spark):
     )
     got = {r["key"]: r["v"] for r in latest_rows(df, ["key"], [F.col("t"), F.col("e")], ["v"]).collect()}
     assert got == {"k": "b", "j": "d"}
+
+
+def test_possible_matches_misses_no_key_and_few_others_pass(spark):
+    from tracelake.operators.relational import possible_matches
+
+    rows = spark.range(20_000).selectExpr("cast(id as string) as k")
+    found = possible_matches(rows, rows.where("k % 10 = 3"), "k")
+    assert found.columns == ["k", "_possible"] and found.count() == 20_000
+    assert found.where("k % 10 = 3 and _possible").count() == 2_000
+    assert found.where("k % 10 <> 3 and _possible").count() < 100
+    assert possible_matches(rows, rows.limit(0), "k").where("_possible").count() == 0

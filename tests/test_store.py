@@ -10,7 +10,7 @@ import pytest
 
 from spanrows import span, spans_df
 from tracelake import schemas
-from tracelake.session import scratch_path
+from tracelake.session import cut_lineage, scratch_path
 from tracelake.sources import copies, feedback, store
 
 DAY = dt.date(2026, 3, 1)
@@ -57,6 +57,14 @@ def test_copies_go_and_versions_stay(spark, location):
     assert all(r.rows_removed == 0 for r in copies.remove_copies(spark, location).collect())
 
 
+def test_rows_that_occur_once_are_not_shuffled(spark):
+    rows = spark.createDataFrame([_note("a", "t"), _note("a", "t"), _note("b", "t")], schemas.ANNOTATIONS)
+    kept = copies.without_copies(rows, cut_lineage(copies.repeated_hashes(rows)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.annotation_id for r in kept.collect()) == ["a", "b"]
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 @pytest.mark.parametrize("lost_days", [False, True])
 def test_a_replacement_that_failed_is_completed_before_the_next_append(spark, location, monkeypatch, lost_days):
     notes = [_note("a", "t"), _note("a", "t"), _note("b", "t")]

@@ -1,7 +1,7 @@
 """Removing repeated rows from the tables of a trace location for good.
 
 Exporters retry, so a store fills up with copies that inflate every count. Rows are first told apart by a
-hash, which is all that is shuffled of them. Only rows whose hash occurs again on their day are then compared
+hash, which is all that is shuffled of them. Only rows whose hash seems to occur again are then shuffled and compared
 in full, and only days that hold copies are rewritten.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracelake.operators.relational import possible_matches
 from tracelake.session import cut_lineage
 from tracelake.sources import store
 
@@ -52,12 +53,12 @@ def without_copies(rows: DataFrame, repeated: DataFrame, version: str | None = N
     """``rows`` with one row of each group that is equal in all columns but ``version``: the one with its greatest value.
 
     NULL equals NULL and NaN equals NaN, maps are equal whatever the order of their entries, and arrays only in the same order.
-    ``repeated`` comes from ``repeated_hashes``; other rows pass without a comparison.
+    ``repeated`` comes from ``repeated_hashes``; nearly all other rows pass without a comparison or a shuffle.
     """
-    hashed = with_identity(rows, version)
-    single = hashed.join(repeated, ["day", "_hash"], "left_anti").select(*rows.columns)
+    hashed = possible_matches(with_identity(rows, version), repeated, "_hash")
+    single = hashed.where(~F.col("_possible")).select(*rows.columns)
     newest = F.struct(F.col(version)) if version else F.lit(True)
-    compared = hashed.join(repeated, ["day", "_hash"], "left_semi").groupBy(*_values(rows, version))
+    compared = hashed.where("_possible").groupBy(*_values(rows, version))
     return single.unionByName(compared.agg(F.max_by(F.struct(*rows.columns), newest).alias("row")).select("row.*"))
 
 
