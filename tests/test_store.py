@@ -115,3 +115,17 @@ def test_scan_reads_flat_and_nested_status(spark, location):
     spark.createDataFrame(rows, "span_id string, status_code string, status_message string").write.saveAsTable(flat.table("otel_spans"))
     found = sorted((r.span_id, tuple(r.status)) for r in store.span_scan(spark, flat).collect())
     assert found == [("a", ("STATUS_CODE_OK", None)), ("b", ("STATUS_CODE_ERROR", "late"))]
+
+
+def test_metadata_upsert_replaces_touched_traces_only_and_keeps_few_files(spark):
+    path = scratch_path(spark, "metadata") + "/table"
+    first = spans_df(spark, [span(f"t{k}", "a", None, "x", 0, 1) for k in range(200)])
+    store.upsert_trace_metadata(spark, first, first, path, buckets=4)
+    late = spans_df(spark, [span("t7", "b", "a", "y", 0, 5), span("new", "a", None, "x", 0, 1)])
+    # the spans of all traces but t7 are gone by now; their summaries stay
+    current = first.where("trace_id = 't7'").unionByName(late)
+    for _ in range(2):
+        store.upsert_trace_metadata(spark, current, late, path, buckets=4)
+        table = spark.read.parquet(path)
+        assert {r.trace_id: r.span_count for r in table.collect()} == {f"t{k}": 1 for k in range(200)} | {"t7": 2, "new": 1}
+        assert table.count() == 201 and len(table.inputFiles()) == 4
