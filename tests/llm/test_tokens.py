@@ -42,6 +42,17 @@ def test_store_holds_the_library_ids(spark, documents, tmp_path):
     assert sorted(map(tuple, packed_tokens.token_sums(spark, path).collect())) == want
 
 
+def test_encoding_starts_no_threads(monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "")  # so that the value from before is put back
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    monkeypatch.setattr(packed_tokens, "_caches", {})
+    monkeypatch.setattr(packed_tokens.SparkFiles, "get", lambda name: os.path.join(FOLDER, name))
+    cache, _ = packed_tokens._tokenizer("byte_bpe_50k.json")
+    before = len(os.listdir("/proc/self/task"))
+    list(cache.ids([f"word{k} other{k}" for k in range(1000)]))
+    assert len(os.listdir("/proc/self/task")) == before
+
+
 def test_empty_store(spark, tmp_path):
     path = str(tmp_path / "store")
     packed_tokens.write_tokens(spark.createDataFrame([], DOCS), os.path.join(FOLDER, "byte_bpe_50k.json"), path, end_id=2)

@@ -15,6 +15,7 @@ files, so a task that is lost and run again leaves no half-written or doubled bl
 
 from __future__ import annotations
 
+import os
 import struct
 import zlib
 from collections.abc import Iterator
@@ -66,6 +67,8 @@ _caches: dict[str, tuple[ChunkCache, int]] = {}
 def _tokenizer(name: str) -> tuple[ChunkCache, int]:
     """The tokenizer behind a chunk cache, and its vocabulary; one per worker process."""
     if name not in _caches:
+        # Every core already has a task; the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         own = Tokenizer.from_file(SparkFiles.get(name))
         own.encode_special_tokens = True  # their strings in a text are ordinary text
 
