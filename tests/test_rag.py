@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tracelake.operators import rag
+from tracelake.plans import jobs
 
 KB = [(0, "fruit", "Apples and pears"), (1, "Tools", "Hammer and saw"), (2, "sky", "Clouds and rain")]
 
@@ -43,6 +44,24 @@ def test_matches_brute_force_on_random_rows(spark):
     assert _retrieve(spark, questions, kb, k=3) == [brute(q, kb, k=3) for q in questions]
 
 
+def test_texts_are_gathered_once_for_questions_with_the_same_hits(spark, tmp_path, monkeypatch):
+    asked = ["and", "hammer", "nothing", None]
+    rows = [(i, asked[i % 4]) for i in range(80)]
+    spark.createDataFrame(rows, "question_id long, question string").write.parquet(f"{tmp_path}/questions.parquet")
+    spark.createDataFrame(KB, "pos long, entry_id string, text string").write.parquet(f"{tmp_path}/knowledge_base.parquet")
+    gathered, plain = [], rag.hits_by_key
+
+    def counted(hits, *args):
+        gathered.append(hits.count())
+        return plain(hits, *args)
+
+    monkeypatch.setattr(rag, "hits_by_key", counted)
+    none = "- (no relevant context found)"
+    want = ["- Apples and pears\n- Hammer and saw", "- Hammer and saw", none, none]
+    assert dict(jobs.context_assemble(spark, str(tmp_path)).collect()) == {i: want[i % 4] for i in range(80)}
+    assert gathered == [4]  # two hits, one hit and the fallback
+
+
 def test_context_and_prompt(spark):
     df = spark.createDataFrame(
         [([("a", "first"), ("b", "")], "Why?  ")],

@@ -116,6 +116,30 @@ def hits_by_key(hits: DataFrame, key: str = "question_id") -> DataFrame:
     )
 
 
+def hit_positions(hits: DataFrame, key: str = "question_id") -> DataFrame:
+    """Per key the ``pos`` of its hits in order of rank, as ``found``; a fallback has the position null."""
+    at = F.array_sort(F.collect_set(F.struct("rank", "pos")))
+    return hits.groupBy(key).agg(F.transform(at, lambda h: h["pos"]).alias("found"))
+
+
+def with_entries(asked: DataFrame, kb: DataFrame) -> DataFrame:
+    """Rows with ``hits`` as in ``hits_by_key`` in place of the positions in ``found``.
+
+    Texts are gathered once for each list of positions, not for each question, and meet the questions last, so
+    that no question is sorted or grouped together with the texts it found.
+    """
+    asked = cut_lineage(asked)
+    lists = asked.select("found").distinct().select("found", F.posexplode("found").alias("rank", "pos"))
+    missing = F.col("pos").isNull()
+    entries = lists.join(kb.select("pos", "entry_id", "text"), "pos", "left").select(
+        "found",
+        "rank",
+        F.when(missing, schemas.FALLBACK_ID).otherwise(F.col("entry_id")).alias("entry_id"),
+        F.when(missing, schemas.FALLBACK_TEXT).otherwise(F.col("text")).alias("text"),
+    )
+    return asked.join(hits_by_key(entries, "found"), "found").drop("found")
+
+
 def context_assemble(hits: Column) -> Column:
     """Each hit as '- ' + text, joined with newlines in order."""
     return F.array_join(F.transform(hits, lambda h: F.concat(F.lit("- "), h["text"])), "\n")
@@ -349,8 +373,12 @@ def answer_questions(
     if path_exists(spark, answers_path):
         done = spark.read.parquet(answers_path).where(F.col("run_id") == run_id).select("question_id")
         q = q.join(done, "question_id", "left_anti")
-    hits = hits_by_key(retrieve(q, kb, k=k))
-    prompts = cut_lineage(q.join(hits, "question_id").select(
+    hits = retrieve(q, kb, k=k)
+    if retrieve is keyword_retrieve:
+        asked = with_entries(q.join(hit_positions(hits), "question_id"), kb)
+    else:  # its texts need not be those of the entries
+        asked = q.join(hits_by_key(hits), "question_id")
+    prompts = cut_lineage(asked.select(
         "question_id",
         "question",
         "user_id",
