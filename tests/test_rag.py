@@ -59,7 +59,11 @@ def test_texts_are_gathered_once_for_questions_with_the_same_hits(spark, tmp_pat
     none = "- (no relevant context found)"
     want = ["- Apples and pears\n- Hammer and saw", "- Hammer and saw", none, none]
     assert dict(jobs.context_assemble(spark, str(tmp_path)).collect()) == {i: want[i % 4] for i in range(80)}
-    assert gathered == [4]  # two hits, one hit and the fallback
+    prompts = {r["question_id"]: r["messages"] for r in jobs.prompt_build(spark, str(tmp_path)).collect()}
+    assert len(prompts) == 80
+    for i, (system, user) in prompts.items():
+        assert system["content"].endswith("Context:\n" + want[i % 4]) and user["content"] == asked[i % 4]
+    assert gathered == [4, 4]  # two hits, one hit and the fallback
 
 
 def test_context_and_prompt(spark):
