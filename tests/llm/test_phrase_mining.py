@@ -10,6 +10,7 @@ import numpy as np
 
 from tests.llm.conftest import ODD
 from tracelake.llm import phrase_mining
+from tracelake.llm.staging import small_batches
 
 
 def plain_collocations(rows, least, top):
@@ -97,3 +98,19 @@ def test_counts_are_summed_whatever_the_size_of_the_buffer():
                 found[key] += number
         assert found == expected
     assert list(phrase_mining._combined(iter([]))) == []
+
+
+def test_long_rows_are_read_a_few_at_a_time(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 100, 1, 1).write.parquet(path)
+
+    def batches():
+        plan = spark.read.parquet(path).selectExpr("id + 1")._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        while plan.nodeName() != "ColumnarToRow":
+            plan = plan.children().apply(0)
+        return plan.metrics().apply("numInputBatches").value()
+
+    with small_batches(spark):
+        assert batches() == 25
+    assert batches() == 1

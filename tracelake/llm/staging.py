@@ -24,14 +24,16 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def small_batches(spark: SparkSession, most_bytes: int = 1 << 23) -> Iterator[None]:
-    """What runs inside hands rows to Python in batches of about ``most_bytes``, for rows that are megabytes long."""
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, most_bytes)
+    """What runs inside reads a few rows at a time and hands them to Python in batches of about ``most_bytes``, for rows that are megabytes long."""
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": most_bytes, "spark.sql.parquet.columnarReaderBatchSize": 4}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def cut(df: DataFrame) -> DataFrame:
