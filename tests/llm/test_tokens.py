@@ -53,6 +53,29 @@ def test_encoding_starts_no_threads(monkeypatch):
     assert len(os.listdir("/proc/self/task")) == before
 
 
+def test_new_words_are_encoded_as_one_string():
+    own = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    own.encode_special_tokens = True
+
+    class Counted:
+        strings = 0
+        get_vocab = own.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            self.strings += len(texts)
+            return own.encode_batch_fast(texts, **options)
+
+    rng = random.Random(3)
+    mixed = ["".join(rng.choice("ab1.é\u00a0日\n\t  ") for _ in range(rng.randint(1, 30))) for _ in range(500)]
+    cache = packed_tokens.chunk_cache(Counted())
+    for texts in (TEXTS, mixed, mixed[:9]):
+        for text, ids in zip(texts, cache.ids(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == own.encode(text or "", add_special_tokens=False).ids, text
+    counted = Counted()
+    list(packed_tokens.chunk_cache(counted).ids([" ".join(f"word{k}" for k in range(1000))]))
+    assert counted.strings == 2  # the first word, and all others
+
+
 def test_empty_store(spark, tmp_path):
     path = str(tmp_path / "store")
     packed_tokens.write_tokens(spark.createDataFrame([], DOCS), os.path.join(FOLDER, "byte_bpe_50k.json"), path, end_id=2)

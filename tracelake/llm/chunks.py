@@ -9,7 +9,7 @@ worker and looked up from then on.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-
+from itertools import chain
 
 #: A cut before a space is wrong where white space stands before it; such texts are encoded whole.
 _RUNS = tuple(chr(c) + " " for c in range(0x3001) if chr(c).isspace())
@@ -18,49 +18,59 @@ _RUNS = tuple(chr(c) + " " for c in range(0x3001) if chr(c).isspace())
 class ChunkCache:
     """Turns texts into ids, as little-endian unsigned 32-bit integers.
 
-    ``encode`` gives the ids of each of many strings. The cache is emptied when it holds
-    ``most`` chunks, which bounds memory and never changes a result.
+    ``encode`` gives the ids of each of many strings. ``encode_run`` does so for chunks that may also be
+    joined and encoded as one string, as none of them ends in white space; without it ``encode`` does that too.
+    The cache is emptied when it holds ``most`` chunks, which bounds memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int = 1_000_000):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[bytes]],
+        encode_run: Callable[[list[str]], Iterable[bytes]] | None = None,
+        most: int = 1_000_000,
+    ):
         self.encode = encode
+        self.encode_run = encode_run or encode
         self.most = most
         self.known: dict[str, bytes] = {}
 
+    def _chunks(self, parts: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each distinct part with a space before it."""
+        found = dict.fromkeys(parts)
+        found = dict(zip(found, map(self.known.get, found)))
+        new = [part for part, ids in found.items() if ids is None]
+        last = [part for part in new if not part or part[-1].isspace()]  # only at the end of a text
+        if last:
+            ends = set(last)
+            new = [part for part in new if part not in ends]
+        for some, encode in ((new, self.encode_run), (last, self.encode)):
+            if some:
+                got = dict(zip(some, encode([" " + part for part in some])))
+                self.known.update(got)
+                found.update(got)
+        return found
+
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text, none for a null or empty one."""
         if len(self.known) > self.most:
             self.known.clear()
         starts: list[str] = []
-        found: list[list[bytes | None]] = []
-        gaps: list[tuple[list[bytes | None], int, str]] = []
+        rest: list[list[str] | None] = []
         for text in texts:
             if not text:
-                found.append([])
-                continue
-            if text[0] == " " or any(run in text for run in _RUNS):
+                rest.append(None)
+            elif text[0] == " " or any(run in text for run in _RUNS):
                 starts.append(text)
-                found.append([None])
-                continue
-            parts = text.split(" ")
-            starts.append(parts[0])
-            got = list(map(self.known.get, parts))
-            got[0] = b""
-            at = -1
-            for _ in range(got.count(None)):
-                at = got.index(None, at + 1)
-                gaps.append((got, at, parts[at]))
-            got[0] = None
-            found.append(got)
-        new = list(dict.fromkeys(part for _, _, part in gaps))
-        self.known.update(zip(new, self.encode([" " + part for part in new])))
-        for got, at, part in gaps:
-            got[at] = self.known[part]
+                rest.append([])
+            else:
+                start, *parts = text.split(" ")
+                starts.append(start)
+                rest.append(parts)
+        # Looked up once for all these texts: the few chunks of a group are quicker to reach than those of the whole cache.
+        found = self._chunks(chain.from_iterable(filter(None, rest)))
         begun = iter(self.encode(starts))
-        for got in found:
-            if got:
-                got[0] = next(begun)
-            yield b"".join(got)
+        for parts in rest:
+            yield b"" if parts is None else next(begun) + b"".join(map(found.__getitem__, parts))
 
 
 def in_groups(values: Iterable[str | None], most_chars: int = 1_000_000) -> Iterator[list[str | None]]:

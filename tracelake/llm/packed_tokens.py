@@ -61,6 +61,28 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return (bits.astype("<u4") << np.arange(width, dtype="<u4")).sum(axis=1, dtype="<u4")
 
 
+def chunk_cache(own: Tokenizer) -> ChunkCache:
+    """A cache before a byte-level tokenizer."""
+    vocabulary = own.get_vocab()
+    spaced = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
+    spaced[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True
+
+    def encode(texts: list[str]) -> list[bytes]:
+        found = own.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
+
+    def encode_run(chunks: list[str]) -> list[bytes]:
+        """One long string costs the library less than many short ones. Its ids are cut where a token has the space of a chunk."""
+        ids = np.array(own.encode_batch_fast(["".join(chunks)], add_special_tokens=False)[0].ids, "<u4")
+        starts = np.flatnonzero(spaced[ids])
+        if len(starts) != len(chunks):  # not split at spaces alone
+            return encode(chunks)
+        packed, at = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [packed[a:b] for a, b in zip(at, at[1:])]
+
+    return ChunkCache(encode, encode_run)
+
+
 _caches: dict[str, tuple[ChunkCache, int]] = {}
 
 
@@ -71,12 +93,7 @@ def _tokenizer(name: str) -> tuple[ChunkCache, int]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         own = Tokenizer.from_file(SparkFiles.get(name))
         own.encode_special_tokens = True  # their strings in a text are ordinary text
-
-        def encode(texts: list[str]) -> list[bytes]:
-            found = own.encode_batch_fast(texts, add_special_tokens=False)
-            return [struct.pack(f"<{len(ids)}I", *ids) for ids in (one.ids for one in found)]
-
-        _caches[name] = ChunkCache(encode), own.get_vocab_size()
+        _caches[name] = chunk_cache(own), own.get_vocab_size()
     return _caches[name]
 
 
