@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -105,3 +106,10 @@ def test_a_single_json_object_is_no_list_of_hits(spark):
     kb = spark.createDataFrame([("y", "two")], "entry_id string, content string")
     found = kb_entry_usage(spans_df(spark, rows), kb).where("hits > 0").select("entry_id", "hits").collect()
     assert [tuple(r) for r in found] == [("y", 1)]
+
+
+def test_questions_are_not_sorted_by_their_words(spark):
+    asked = spark.createDataFrame([(1, "made up words"), (2, "other words")], "question_id long, question string")
+    kb = spark.createDataFrame([(1, "a", "words of an entry")], "pos long, entry_id string, text string")
+    plan = rag.keyword_retrieve(asked, kb)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[token#\d+\], \[token#\d+\], LeftOuter, BuildRight", plan)

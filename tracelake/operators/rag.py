@@ -71,8 +71,9 @@ def keyword_retrieve(
     asked = queries.select(key, F.explode_outer(F.array_distinct(query_tokens(text))).alias("token"))
     first = _first_entries(asked.where("token is not null").select("token").distinct(), kb, k)
     together = F.array_distinct(F.flatten(F.collect_list("entries")))
+    # A frequent word brings all its questions to one task. They stream past its few entries there and are not sorted.
     found = (
-        asked.join(first, "token", "left").groupBy(key).agg(F.slice(F.array_sort(together), 1, k).alias("_pos"))
+        asked.join(first.hint("shuffle_hash"), "token", "left").groupBy(key).agg(F.slice(F.array_sort(together), 1, k).alias("_pos"))
         .select(key, F.posexplode_outer("_pos").alias("_at", "pos"))
     )
     served = kb.join(first.select(F.explode("entries").alias("pos")).distinct(), "pos", "left_semi").select("pos", "entry_id", "text")
